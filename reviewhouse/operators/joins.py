@@ -1,0 +1,27 @@
+"""Join helpers.
+
+Spark's adaptive execution already replaces a sort-merge join by a broadcast
+join when the *measured* size of a finished shuffle stage is small, and
+splits skewed join partitions.  ``broadcast_if_bounded`` is for the cases
+where the plan should broadcast from the start: the small side is counted
+first (stopping one row past the bound), and only a side proven to be within
+the bound gets the broadcast hint.  Anything larger takes the ordinary
+shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, bound: int) -> bool:
+    """True when ``df`` has at most ``bound`` rows; reads no more than needed."""
+    return df.limit(bound + 1).count() <= bound
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
