@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.plans import cleaning, dimensions, facts, reports
+from reviewhouse.plans import analytics, cleaning, dimensions, facts, quality, reports
 from reviewhouse.sources.tables import SourceSet
 
 
@@ -207,3 +207,110 @@ def business_analysis(spark, source_dir):
 def business_analysis_cube(spark, source_dir):
     wh = _wh(spark, source_dir)
     return reports.business_analysis_cube(wh.dim_category(), wh.dim_review())
+
+
+# Analytics
+
+def city_category_stats(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.city_category_stats(wh.src.business, wh.category_tokens_trimmed(), wh.current_reviews())
+
+
+def top_businesses_per_city(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.top_businesses_per_city(wh.src.business, wh.current_reviews())
+
+
+def checkin_hour_of_week(spark, source_dir):
+    return analytics.checkin_hour_of_week(SourceSet(spark, source_dir).checkin)
+
+
+def checkin_daily_counts(spark, source_dir):
+    return analytics.checkin_daily_counts(SourceSet(spark, source_dir).checkin)
+
+
+def weekly_open_minutes(spark, source_dir):
+    return analytics.weekly_open_minutes(SourceSet(spark, source_dir).business)
+
+
+def open_at_time(spark, source_dir, weekday: str = "Saturday", time: str = "22:30"):
+    return analytics.open_at_time(SourceSet(spark, source_dir).business, weekday, time)
+
+
+def elite_review_share(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.elite_review_share(wh.current_reviews(), wh.dim_elite())
+
+
+def user_cohort_activity(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.user_cohort_activity(wh.dim_user(), wh.current_reviews())
+
+
+def review_gap_per_business(spark, source_dir):
+    return analytics.review_gap_per_business(_wh(spark, source_dir).current_reviews())
+
+
+def rolling_business_rating(spark, source_dir):
+    return analytics.rolling_business_rating(_wh(spark, source_dir).current_reviews())
+
+
+def user_rating_bias(spark, source_dir):
+    return analytics.user_rating_bias(_wh(spark, source_dir).current_reviews())
+
+
+def holiday_review_profile(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.holiday_review_profile(wh.current_reviews(), wh.src.calendar)
+
+
+def fiscal_quarter_reviews(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.fiscal_quarter_reviews(wh.current_reviews(), wh.src.calendar)
+
+
+def tip_and_review_pairs(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.tip_and_review_pairs(wh.src.tip, wh.current_reviews())
+
+
+def rating_drift(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.rating_drift(wh.src.business, wh.current_reviews())
+
+
+def geo_grid_density(spark, source_dir):
+    return analytics.geo_grid_density(SourceSet(spark, source_dir).business)
+
+
+def business_monthly_rating(spark, source_dir):
+    return analytics.business_monthly_rating(_wh(spark, source_dir).current_reviews())
+
+
+# Data quality
+
+def tip_quarantine(spark, source_dir):
+    return quality.tip_quarantine(SourceSet(spark, source_dir).tip)
+
+
+def business_quarantine(spark, source_dir):
+    return quality.business_quarantine(SourceSet(spark, source_dir).business)
+
+
+def source_quality_report(spark, source_dir):
+    return quality.source_quality_report(quality.source_tables(SourceSet(spark, source_dir)))
+
+
+def orphan_reviews(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return quality.orphan_reviews(wh.dim_review(), wh.src.business, wh.src.reviewer)
+
+
+def review_count_reconcile(spark, source_dir):
+    src = SourceSet(spark, source_dir)
+    return quality.review_count_reconcile(src.business, src.review)
+
+
+def text_width_violations(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return quality.text_width_violations(wh.dim_tip(), wh.dim_checkin(), wh.dim_review())

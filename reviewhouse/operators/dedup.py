@@ -1,52 +1,36 @@
 """Keyed deduplication with a stated survivor.
 
 ``first_row_per_key`` keeps, for every key, the one row that sorts first under
-a total order.  It is written as an aggregation of ``min`` (or ``max``) over a
-struct whose leading fields encode the order, so Spark runs it with a
-map-side partial aggregate: each task reduces its rows to one per key before
-the shuffle.  A key that holds a large share of the rows therefore never
-lands whole in one task, unlike a ``row_number()`` window, which sorts every
-row of a key in the same partition.
+a total order.  It is written as ``row_number() ... = 1``, which Spark plans
+with a ``WindowGroupLimit`` on *both* sides of the shuffle: every map task
+first keeps only its own best row per key, so a key holding a large share of
+the rows ships at most one row per task instead of landing whole in one
+partition.  The remaining columns break ties, which makes the survivor
+deterministic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order_fields(order: Sequence[str], latest: bool) -> list[Column]:
-    fields = []
-    for i, name in enumerate(order):
-        col = F.col(name)
-        # A flag before each value places NULLs last (earliest-first order,
-        # taken with min) or lowest (latest-first order, taken with max).
-        flag = col.isNull() if not latest else col.isNotNull()
-        fields.append(flag.alias(f"_o{i}_flag"))
-        fields.append(col.alias(f"_o{i}"))
-    return fields
-
-
 def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       latest: bool = False) -> DataFrame:
     """One row per ``keys``: the least row by ``order`` (ascending, NULL last),
     or with ``latest=True`` the greatest row (descending, NULL lowest).
 
-    The remaining columns break any tie, so the survivor is deterministic;
-    rows that tie on every column are identical and it does not matter which
+    Rows that tie on every column are identical, so it does not matter which
     one survives.  Output columns keep the input order.
     """
     keys = list(keys)
     order = list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    payload = _order_fields(order + rest, latest)
-    packed = F.struct(*payload)
-    agg = F.max(packed) if latest else F.min(packed)
-    picked = df.groupBy(*keys).agg(agg.alias("_row"))
-    names = order + rest
-    return picked.select(*[
-        F.col(c) if c in keys else F.col(f"_row._o{names.index(c)}").alias(c)
-        for c in df.columns
-    ])
+    if latest:
+        sort = [F.col(c).desc_nulls_last() for c in order + rest]
+    else:
+        sort = [F.col(c).asc_nulls_last() for c in order + rest]
+    ranked = df.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*sort)))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
