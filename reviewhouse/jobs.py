@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.plans import analytics, cleaning, dimensions, facts, quality, reports
+from reviewhouse.plans import analytics, cleaning, dimensions, facts, graph, quality, reports
 from reviewhouse.sources.tables import SourceSet
 
 
@@ -314,3 +314,35 @@ def review_count_reconcile(spark, source_dir):
 def text_width_violations(spark, source_dir):
     wh = _wh(spark, source_dir)
     return quality.text_width_violations(wh.dim_tip(), wh.dim_checkin(), wh.dim_review())
+
+
+# Friendship graph
+
+def friend_components(spark, source_dir):
+    return graph.friend_components(SourceSet(spark, source_dir).friend)
+
+
+def friend_pagerank(spark, source_dir):
+    return graph.friend_pagerank(_wh(spark, source_dir).dim_friend())
+
+
+def friend_triangles(spark, source_dir):
+    return graph.friend_triangles(SourceSet(spark, source_dir).friend)
+
+
+def friend_recommendations(spark, source_dir):
+    return graph.friend_recommendations(SourceSet(spark, source_dir).friend)
+
+
+def friend_degree_distribution(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return graph.friend_degree_distribution(wh.dim_friend(), wh.dim_user())
+
+
+def two_hop_reach(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return graph.two_hop_reach(wh.dim_friend(), wh.dim_user())
+
+
+def friend_communities(spark, source_dir):
+    return graph.friend_communities(SourceSet(spark, source_dir).friend)
