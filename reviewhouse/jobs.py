@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.plans import analytics, cleaning, dimensions, facts, graph, quality, reports
+from reviewhouse.plans import (
+    analytics, approximate, cleaning, dimensions, facts, graph, nearby, quality, reports, text,
+)
 from reviewhouse.sources.tables import SourceSet
 
 
@@ -346,3 +348,41 @@ def two_hop_reach(spark, source_dir):
 
 def friend_communities(spark, source_dir):
     return graph.friend_communities(SourceSet(spark, source_dir).friend)
+
+
+# Text, similarity, approximation, geography
+
+def top_terms_per_star(spark, source_dir):
+    return text.top_terms_per_star(_wh(spark, source_dir).current_reviews())
+
+
+def near_duplicate_reviews(spark, source_dir):
+    return text.near_duplicate_reviews(_wh(spark, source_dir).current_reviews())
+
+
+def duplicate_business_candidates(spark, source_dir):
+    return text.duplicate_business_candidates(SourceSet(spark, source_dir).business)
+
+
+def category_cooccurrence(spark, source_dir):
+    return text.category_cooccurrence(_wh(spark, source_dir).category_tokens_trimmed())
+
+
+def approx_distinct_reviewers(spark, source_dir):
+    return approximate.approx_distinct_reviewers(SourceSet(spark, source_dir).review)
+
+
+def approx_review_length_quantiles(spark, source_dir):
+    return approximate.approx_review_length_quantiles(_wh(spark, source_dir).current_reviews())
+
+
+def approx_top_categories(spark, source_dir):
+    return approximate.approx_top_categories(reviews_per_category_all(spark, source_dir))
+
+
+def review_sample_by_stars(spark, source_dir, fraction: float = 0.01, seed: int = 17):
+    return approximate.review_sample_by_stars(_wh(spark, source_dir).current_reviews(), fraction, seed)
+
+
+def nearby_businesses(spark, source_dir):
+    return nearby.nearest_neighbours(analytics.business_points(SourceSet(spark, source_dir).business))
