@@ -7,90 +7,20 @@ returned DataFrame is lazy; the caller decides how to materialize it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from reviewhouse.plans import (
     analytics, approximate, cleaning, dimensions, facts, graph, nearby, quality, reports, text,
 )
+from reviewhouse.plans import warehouse
+from reviewhouse.plans.warehouse import WarehouseTables
+from reviewhouse.session import scratch_path
+from reviewhouse.sources.warehouse import ParquetWarehouse
 from reviewhouse.sources.tables import SourceSet
 
 
-class Warehouse:
-    """Lazily built warehouse tables over one set of sources.
-
-    Each table is built once per instance, so a job that needs several of
-    them (the facts, the reports) shares one plan for each dimension.
-    """
-
-    def __init__(self, sources: SourceSet):
-        self.src = sources
-        self._tables: dict[str, DataFrame] = {}
-
-    def _get(self, name, build):
-        if name not in self._tables:
-            self._tables[name] = build()
-        return self._tables[name]
-
-    def clean_business(self):
-        return self._get("clean_business", lambda: cleaning.clean_business(self.src.business))
-
-    def dim_category(self):
-        return self._get("dim_category", lambda: dimensions.dim_category(self.clean_business()))
-
-    def dim_category_all(self):
-        return self._get("dim_category_all", lambda: dimensions.dim_category_all(self.clean_business()))
-
-    def dim_hours(self):
-        return self._get("dim_hours", lambda: dimensions.dim_hours(self.clean_business()))
-
-    def dim_location(self):
-        return self._get("dim_location", lambda: dimensions.dim_location(self.clean_business()))
-
-    def dim_rating(self):
-        return self._get("dim_rating", lambda: dimensions.dim_rating(self.clean_business()))
-
-    def dim_checkin(self):
-        return self._get("dim_checkin", lambda: dimensions.dim_checkin(self.src.checkin))
-
-    def dim_tip(self):
-        return self._get("dim_tip", lambda: dimensions.dim_tip(self.src.tip))
-
-    def dim_temps(self):
-        return self._get("dim_temps", lambda: dimensions.dim_temps(self.src.calendar))
-
-    def dim_user(self):
-        return self._get("dim_user", lambda: dimensions.dim_user(self.src.reviewer))
-
-    def fact_user_base(self):
-        return self._get("fact_user_base", lambda: dimensions.fact_user_base(self.src.reviewer))
-
-    def dim_friend(self):
-        return self._get("dim_friend", lambda: dimensions.dim_friend(self.src.friend))
-
-    def dim_elite(self):
-        return self._get("dim_elite", lambda: dimensions.dim_elite(self.src.elite))
-
-    def dim_review(self):
-        return self._get("dim_review", lambda: dimensions.dim_review(self.src.review))
-
-    def category_tokens_trimmed(self):
-        return self._get("category_tokens_trimmed", lambda: cleaning.category_tokens_trimmed(self.src.business))
-
-    def current_reviews(self):
-        return self._get("current_reviews", lambda: cleaning.latest_review_versions(self.src.review))
-
-    def fact_user(self):
-        return self._get("fact_user", lambda: facts.fact_user(
-            self.fact_user_base(), self.dim_review(), self.dim_tip(), self.dim_friend(), self.dim_elite()))
-
-    def fact_business(self):
-        return self._get("fact_business", lambda: facts.fact_business(
-            self.dim_rating(), self.dim_category(), self.dim_tip(), self.dim_location(), self.dim_review(),
-            self.dim_checkin(), self.dim_hours(), self.dim_temps()))
-
-
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(SourceSet(spark, source_dir))
+def _wh(spark: SparkSession, source_dir: str) -> WarehouseTables:
+    return WarehouseTables(SourceSet(spark, source_dir))
 
 
 # Cleaning and normalized inputs
@@ -386,3 +316,13 @@ def review_sample_by_stars(spark, source_dir, fraction: float = 0.01, seed: int
 
 def nearby_businesses(spark, source_dir):
     return nearby.nearest_neighbours(analytics.business_points(SourceSet(spark, source_dir).business))
+
+
+# The whole warehouse
+
+def warehouse_build(spark, source_dir, warehouse_root: str | None = None):
+    """Build and write all 13 warehouse tables as Parquet under
+    ``warehouse_root`` (default: a new folder under the checkpoint root) and
+    return the stored row count of each."""
+    root = warehouse_root or scratch_path(spark, "warehouse")
+    return warehouse.build_warehouse(SourceSet(spark, source_dir), ParquetWarehouse(spark, root)).row_counts
