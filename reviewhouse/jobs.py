@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from reviewhouse.plans import (
-    analytics, approximate, cleaning, dimensions, facts, graph, nearby, quality, reports, text,
+    analytics, approximate, cleaning, dimensions, facts, graph, models, nearby, quality, reports, text,
 )
 from reviewhouse.plans import warehouse
 from reviewhouse.plans.warehouse import WarehouseTables
@@ -326,3 +326,22 @@ def warehouse_build(spark, source_dir, warehouse_root: str | None = None):
     return the stored row count of each."""
     root = warehouse_root or scratch_path(spark, "warehouse")
     return warehouse.build_warehouse(SourceSet(spark, source_dir), ParquetWarehouse(spark, root)).row_counts
+
+
+# Models
+
+def review_star_classifier(spark, source_dir):
+    return models.review_star_classifier(_wh(spark, source_dir).current_reviews())
+
+
+def user_business_recommender(spark, source_dir):
+    return models.user_business_recommender(_wh(spark, source_dir).current_reviews())
+
+
+def business_rating_regression(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return models.business_rating_regression(wh.src.business, wh.category_tokens_trimmed(), wh.current_reviews())
+
+
+def review_topic_clusters(spark, source_dir):
+    return models.review_topic_clusters(_wh(spark, source_dir).current_reviews())
