@@ -53,11 +53,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.select("id", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
+             max_rounds: int = 10000) -> DataFrame:
     """(id, rank): stationary PageRank; dangling mass is spread evenly.
 
-    Power iteration until the L1 change of a round falls below ``tol``.  Only
-    two scalars (dangling mass, change) per round reach the driver.
+    Power iteration until the L1 change of a round falls below ``tol``.  The
+    default, 1e-5 / N, keeps every rank within 0.1% of the fixed point: the
+    L1 error is at most change * d / (1 - d) and no rank is below (1 - d) / N.
+    One aggregate per round returns two scalars to the driver (the change and
+    the next round's dangling mass); each round's ranks are checkpointed,
+    which cuts the lineage.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -66,27 +71,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
+    if tol is None:
+        tol = 1e-5 / n
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).persist()
-    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    flags = nodes.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left") \
+        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")).persist()
+    ranks = flags.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = ranks.where("dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
     for _ in range(max_rounds):
-        dangling = (ranks.join(has_out, "id", "left").where(F.col("has_out").isNull())
-                    .agg(F.sum("rank")).collect()[0][0] or 0.0)
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = (weighted.join(ranks, weighted.src == ranks.id)
+        flow = (weighted.join(ranks.select("id", "rank"), weighted.src == ranks.id)
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        new = (nodes.join(flow, nodes.id == flow.dst, "left")
-               .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0] or 0.0)
+        new = (flags.join(flow, flags.id == flow.dst, "left")
+               .select("id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                       .alias("rank")))
+        new = new.checkpoint()
+        delta, dangling = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
+                           .agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
+                                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)))
+                           .collect()[0])
         ranks = new
-        if delta < tol:
+        if (delta or 0.0) < tol:
             break
     weighted.unpersist()
+    flags.unpersist()
     nodes.unpersist()
-    return ranks
+    return ranks.select("id", "rank")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

@@ -4,17 +4,23 @@
 moving all rows through one partition as a global ``row_number()`` would:
 
 1. range-partition on the natural key, so partition ``i`` holds only keys
-   below those of partition ``i + 1``, and sort within each partition;
-2. tag each row with ``monotonically_increasing_id()``, which packs the
-   partition index into the high bits and the row's position into the low 33;
-3. checkpoint, which fixes the partition contents (range bounds are sampled,
+   below those of partition ``i + 1``, and tag rows with their partition;
+2. checkpoint, which fixes the partition contents (range bounds are sampled,
    so a recomputation could draw them differently);
+3. number the rows within each partition (a window per partition);
 4. count rows per partition, turn the counts into running offsets, and add
    the offset of a row's partition to its position.
 
+``add_prefix_sum`` does the same with a weight per row instead of 1; facts
+use it to number their rows from a much smaller table (see ``plans.facts``).
+
 The offsets table has one row per partition, so broadcasting it is safe at
 any data size.  Keys are reproducible: the same rows always get the same
 numbers, which keeps facts and dimensions consistent across reruns.
+
+Inputs proven small by a bounded count (at most ``SINGLE_TASK_MAX_ROWS``
+rows) skip the sampling and checkpoint jobs and are numbered by one sorted
+task; both paths give the same numbers.
 """
 
 from __future__ import annotations
@@ -24,35 +30,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewhouse.operators.joins import row_count_at_most
 from reviewhouse.session import checkpoint_root
 
-_POSITION_BITS = 33
+SINGLE_TASK_MAX_ROWS = 1_000_000
 
 
 def _sort_columns(order: Sequence[str], nulls_last: bool):
     return [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in order]
 
 
-def add_dense_key(df: DataFrame, name: str, order: Sequence[str], nulls_last: bool = True,
-                  num_partitions: int | None = None) -> DataFrame:
-    """Append column ``name``: 1..n in ascending ``order`` (NULL last by default).
+def add_prefix_sum(df: DataFrame, name: str, order: Sequence[str], weight: str | None = None,
+                   nulls_last: bool = True, num_partitions: int | None = None,
+                   single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+    """Append column ``name``: the sum of ``weight`` (1 when omitted) over all
+    rows strictly before each row in ascending ``order`` (0 for the first).
 
-    ``order`` should identify rows; rows that tie on it are numbered in an
-    unspecified order among themselves.
+    ``order`` should identify rows; rows that tie on it are ordered
+    arbitrarily among themselves.
     """
     spark = df.sparkSession
+    sort_cols = _sort_columns(order, nulls_last)
+    w = F.col(weight) if weight else F.lit(1)
+    before = Window.unboundedPreceding, -1
+    if single_task_max_rows and row_count_at_most(df, single_task_max_rows):
+        running = Window.orderBy(*sort_cols).rowsBetween(*before)
+        return df.withColumn(name, F.coalesce(F.sum(w).over(running), F.lit(0)).cast("long"))
     checkpoint_root(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = _sort_columns(order, nulls_last)
-    positioned = (df.repartitionByRange(num_partitions, *sort_cols)
-                  .sortWithinPartitions(*sort_cols)
-                  .withColumn("_pos", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
-    part = F.shiftright(F.col("_pos"), _POSITION_BITS)
-    counts = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    numbered = positioned.join(F.broadcast(offsets), part == F.col("_part"))
-    local = F.col("_pos") - F.shiftleft(F.col("_part"), _POSITION_BITS)
-    return numbered.select(*df.columns, (F.col("_offset") + local + F.lit(1)).cast("long").alias(name))
+    ranged = (df.repartitionByRange(num_partitions, *sort_cols)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    within = Window.partitionBy("_part").orderBy(*sort_cols).rowsBetween(*before)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(w).over(within), F.lit(0)))
+    totals = ranged.groupBy("_part").agg(F.coalesce(F.sum(w), F.lit(0)).alias("_total"))
+    earlier = Window.orderBy("_part").rowsBetween(*before)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(F.broadcast(offsets), "_part")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
+
+
+def add_dense_key(df: DataFrame, name: str, order: Sequence[str], nulls_last: bool = True,
+                  num_partitions: int | None = None,
+                  single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+    """Append column ``name``: 1..n in ascending ``order`` (NULL last by default)."""
+    keyed = add_prefix_sum(df, "_before", order, None, nulls_last, num_partitions, single_task_max_rows)
+    return keyed.select(*df.columns, (F.col("_before") + F.lit(1)).cast("long").alias(name))

@@ -55,3 +55,14 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same(df, CASES[name], odd_dir, sort_key=ORDER.get(name))
+
+
+def test_distributed_keys_equal_single_task_keys(spark, odd_dir):
+    """The range-partitioned numbering and the one-task numbering agree."""
+    from reviewhouse.operators.keys import add_dense_key
+    clean = jobs.clean_business(spark, odd_dir)
+    order = ["business_id", "category_name", "name", "address", "latitude"]
+    small = add_dense_key(clean, "k", order)
+    large = add_dense_key(clean, "k", order, single_task_max_rows=0, num_partitions=5)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert sorted(r.k for r in large.collect()) == list(range(1, clean.count() + 1))
