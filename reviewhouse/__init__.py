@@ -18,6 +18,14 @@ Layout
 ``jobs``        one function per named job, taking ``(spark, source_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks (a pandas UDF, a streaming
+# state function) are shipped by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
