@@ -117,8 +117,14 @@ def build_warehouse(sources: SourceSet, sink) -> WarehouseRun:
     stored row counts and the two reports (computed from the stored tables)."""
     spark = sources.spark
     tables = WarehouseTables(sources)
-    for name in DIMENSION_TABLES:
-        sink.write(name, conform_types(getattr(tables, name)()))
+    # Four dimensions are cut from the cleaned listings: keep that scan in
+    # memory (spilling to disk) for the duration of the dimension writes.
+    shared = tables.clean_business().persist()
+    try:
+        for name in DIMENSION_TABLES:
+            sink.write(name, conform_types(getattr(tables, name)()))
+    finally:
+        shared.unpersist()
     stored = {name: sink.read(name) for name in DIMENSION_TABLES}
 
     user_fact = facts.fact_user(tables.fact_user_base(), stored["dim_review"], stored["dim_tip"],
@@ -138,5 +144,5 @@ def build_warehouse(sources: SourceSet, sink) -> WarehouseRun:
     return WarehouseRun(
         row_counts=spark.createDataFrame(counts, schema),
         reviews_per_category=reports.reviews_per_category(stored["dim_category"], stored["dim_review"]),
-        reviews_by_date=reports.reviews_by_date(stored["dim_review"]),
+        reviews_by_date=spark.sql(reports.REVIEWS_BY_DATE_OVER_VIEWS),
     )

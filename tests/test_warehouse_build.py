@@ -28,3 +28,12 @@ def test_build_counts_and_foreign_keys(spark, sf001):
     users = read("fact_user").select("user_id")
     assert users.join(read("dim_review").select("user_id").distinct(), "user_id", "left_anti").count() == 0
     assert spark.sql("SELECT count(*) FROM dim_review").collect()[0][0] == counts["dim_review"]
+
+
+def test_reports_from_views_equal_report_jobs(spark, sf001):
+    from reviewhouse.plans.warehouse import build_warehouse
+    from reviewhouse.sources.tables import SourceSet
+    from reviewhouse.sources.warehouse import ParquetWarehouse
+    run = build_warehouse(SourceSet(spark, sf001), ParquetWarehouse(spark, tempfile.mkdtemp(prefix="wh-")))
+    assert run.reviews_by_date.collect() == jobs.reviews_by_date(spark, sf001).collect()
+    assert run.reviews_per_category.collect() == jobs.reviews_per_category(spark, sf001).collect()
