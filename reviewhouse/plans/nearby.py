@@ -46,8 +46,18 @@ def nearest_neighbours(points: DataFrame, k: int = 5) -> DataFrame:
     other points of every point, ties by neighbour id."""
     checkpoint_root(points.sparkSession)
     pts = points.select("business_id", "latitude", "longitude").persist()
-    pending = pts
     settled = []
+
+    sizes = pts.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("crowd"))
+    crowd = pts.join(sizes, ["latitude", "longitude"])
+    crowded = crowd.where(F.col("crowd") > k)
+    least = top_k_per_group(crowded.select("latitude", "longitude", F.col("business_id").alias("neighbor_id")),
+                            ["latitude", "longitude"], [F.asc("neighbor_id")], k + 1, rank_col="slot")
+    same_point = (crowded.select("business_id", "latitude", "longitude")
+                  .join(least, ["latitude", "longitude"]).where(F.col("neighbor_id") != F.col("business_id")))
+    same_point = top_k_per_group(same_point, ["business_id"], [F.asc("neighbor_id")], k)
+    settled.append(same_point.select("business_id", "rank", "neighbor_id", F.lit(0.0).alias("distance_km")))
+    pending = crowd.where(F.col("crowd") <= k).select("business_id", "latitude", "longitude").checkpoint()
     for c in CELL_DEGREES:
         cy, cx = _cells(c)
         grid = pts.select(F.col("business_id").alias("neighbor_id"), F.col("latitude").alias("nlat"),

@@ -138,3 +138,24 @@ def test_sample_is_reproducible_and_balanced(spark, sf01):
     kept = Counter(r.stars for r in first)
     for stars, n in per_star.items():
         assert abs(kept[stars] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_nearby_with_crowded_address(spark):
+    """Eight made-up businesses share one address; others lie around it."""
+    from reviewhouse.functions.geo import EARTH_RADIUS_KM
+    pts = [(f"c{i}", 40.0, -75.0) for i in range(8)]
+    pts += [(f"p{i}", 40.0 + 0.003 * i, -75.0 - 0.002 * i) for i in range(1, 12)]
+    pts += [("far", 10.0, 100.0), ("far2", 10.5, 100.2)]
+    df = spark.createDataFrame(pts, "business_id string, latitude double, longitude double")
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[2] - a[2]) / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+
+    expected = set()
+    for a in pts:
+        near = sorted((hav(a, b), b[0]) for b in pts if b[0] != a[0])[:5]
+        expected |= {(a[0], i + 1, n) for i, (_, n) in enumerate(near)}
+    got = {(r.business_id, r.rank, r.neighbor_id) for r in nearby.nearest_neighbours(df).collect()}
+    assert got == expected
