@@ -4,14 +4,11 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from reviewhouse.session import build_session  # noqa: E402
+from reviewhouse.session import build_session
 
 
 def data_root() -> str:
