@@ -117,13 +117,8 @@ def rating_upsert_writer(reviews_path: str, ratings_path: str, buckets: int = 64
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
-        try:
-            stored = spark.read.parquet(reviews_path).where(F.col("bucket").isin(touched))
-            merged = stored.unionByName(incoming)
-        except Exception as missing:  # first batch: the table does not exist yet
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            merged = incoming
+        stored = spark.read.schema(_BUCKETED_REVIEW).parquet(reviews_path).where(F.col("bucket").isin(touched))
+        merged = stored.unionByName(incoming)
         current = first_row_per_key(merged, ["review_id"], REVIEW_VERSION_ORDER, latest=True).checkpoint()
         current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("bucket").parquet(reviews_path)
@@ -134,14 +129,25 @@ def rating_upsert_writer(reviews_path: str, ratings_path: str, buckets: int = 64
     return write
 
 
+_BUCKETED_REVIEW = T.StructType(REVIEW.fields + [T.StructField("bucket", T.IntegerType())])
+_RATINGS = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("business_id", T.StringType()),
+                         T.StructField("reviews", T.LongType()), T.StructField("rated", T.LongType()),
+                         T.StructField("average_stars", T.DoubleType())])
+
+
 def start_business_ratings(reviews: DataFrame, reviews_path: str, ratings_path: str,
                            checkpoint: str) -> StreamingQuery:
+    """Keep the current-review and business-rating tables up to date; both
+    are created empty first if they do not exist yet."""
+    spark = reviews.sparkSession
+    for path, schema in ((reviews_path, _BUCKETED_REVIEW), (ratings_path, _RATINGS)):
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("bucket").parquet(path)
     return (reviews.writeStream.foreachBatch(rating_upsert_writer(reviews_path, ratings_path))
             .option("checkpointLocation", checkpoint).start())
 
 
 def business_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:
-    return spark.read.parquet(ratings_path).select("business_id", "reviews", "rated", "average_stars")
+    return spark.read.schema(_RATINGS).parquet(ratings_path).select("business_id", "reviews", "rated", "average_stars")
 
 
 # Tips per business and month
