@@ -61,3 +61,18 @@ def test_dedup_is_idempotent_and_picks_least(spark_session_for_properties, rows)
 @pytest.fixture(scope="session")
 def spark_session_for_properties(spark):
     return spark
+
+
+def test_weighted_prefix_sums_agree(spark, odd_dir):
+    """The range-partitioned prefix sum equals the one-task running sum."""
+    from pyspark.sql import functions as F
+
+    from reviewhouse.operators.keys import add_prefix_sum
+    reviews = SourceSet(spark, odd_dir).review.select("review_id", "date", F.coalesce("stars", F.lit(0)).alias("w"))
+    order = ["review_id", "date", "w"]
+    small = add_prefix_sum(reviews, "s", order, weight="w")
+    large = add_prefix_sum(reviews, "s", order, weight="w", single_task_max_rows=0, num_partitions=7)
+    assert sorted(small.collect(), key=repr) == sorted(large.collect(), key=repr)
+    total = reviews.agg(F.sum("w")).first()[0]
+    last = large.orderBy(F.desc("s")).first()
+    assert last.s + last.w == total
