@@ -8,6 +8,8 @@ calling session uses.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +62,9 @@ def iso_weekday(date: Column) -> Column:
 def iso_date(col: Column) -> Column:
     """Parse an ISO ``yyyy-MM-dd`` string to a date, NULL when it does not parse."""
     return F.try_to_date(col, "yyyy-MM-dd")
+
+
+def utc_instant(day: str) -> Column:
+    """The instant of UTC midnight starting ``day`` (ISO date), as a timestamp literal."""
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(int(start.timestamp())))
