@@ -92,3 +92,14 @@ def followed(prints: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
 def summed(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the values of each text."""
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[bounds])
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: int, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``limit`` bytes of text in
+    ``column`` (one text at least), so that work on them needs little memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        place = np.cumsum(sizes, dtype=np.int64) // limit
+        cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-2)) if len(place) else np.zeros(1, int)
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            yield batch.slice(lo, hi - lo)

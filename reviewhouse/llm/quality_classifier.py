@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.common import staged, table
-from reviewhouse.llm.prints import WORDS_AND_MARKS, followed, summed, tokens
+from reviewhouse.llm.prints import WORDS_AND_MARKS, followed, portions, summed, tokens
 from reviewhouse.llm.races import arrives_in_time, finish_lines, log_arrival
 
 #: Hash buckets of the two models.
@@ -45,7 +45,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    for batch in batches:
+    for batch in portions(batches, 0):
         found, ends = features(batch.column(0))
         corpus += np.bincount(found, minlength=BUCKETS)
         good = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(ends))
@@ -84,7 +84,7 @@ def scored(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1):
             found, ends = features(batch.column(1))
             weight = LENGTH * summed(shared.value[found], ends) / (np.diff(ends) + CAUTION)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weight)], ["doc_id", "log_weight"])
