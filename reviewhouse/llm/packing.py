@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ END = np.zeros(1, np.uint32)
 #: How the byte-level vocabulary splits a text before merging, and its special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+#: White space before a blank may share a token with it or with other white space.
+LOOSE = re.compile(r"\s ")
 #: Words remembered with their tokens.
 REMEMBERED = 1 << 20
 
@@ -53,7 +56,9 @@ class Vocabulary(dict):
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        if any(token in text for token in SPECIAL):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         found = self[word] = self.encode(" " + word)
@@ -61,12 +66,11 @@ class Vocabulary(dict):
 
     def tokens(self, text: str) -> np.ndarray:
         """Token ids of a text and the id that ends it."""
-        first, *words = text.split(" ")
-        # Other white space next to a blank may share a token with it.
-        if "" in words or any(word[-1:].isspace() for word in (first, *words[:-1])):
-            return np.concatenate([np.frombuffer(self.encode(text), "<u4"), END])
+        if LOOSE.search(text):
+            return np.frombuffer(self.encode(text) + END.tobytes(), "<u4")
         if len(self) > REMEMBERED:
             self.clear()
+        first, *words = text.split(" ")
         return np.frombuffer(b"".join([self.encode(first), *map(self.__getitem__, words), END.tobytes()]), "<u4")
 
 
