@@ -30,6 +30,10 @@ SIMILARITY = 0.8
 #: given sketch with a chance of 0.8 ** 4, and miss all of them once in 37,000 times.
 SKETCHES = 20
 DRAWN = 4
+#: Sketches that near duplicates have in common; at SIMILARITY fewer occur once in 2,600 times.
+COMMON = 2
+#: How often a bucket is led.
+ROUNDS = 2
 #: Shingles hashed at once, to bound the memory that a very long text needs.
 STRETCH = 1 << 16
 
@@ -126,39 +130,51 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["leader", "member", "similarity"])
 
 
-def near_links(texts: DataFrame, entries: DataFrame) -> DataFrame:
+def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """(src, dst): links that join near-duplicate texts.
 
-    ``entries`` has (text_id, bucket), a bucket for each sketch of each text.
-    Its least text leads a bucket and is compared with all others.  Those that
-    are not similar stay and are led by the least of them in the next round,
-    until a round links nothing.  The work thus follows the number of texts in
-    a bucket, not that of its pairs.  ``texts`` has (text_id, text) and is read
-    for the texts that share a bucket only.
+    ``distinct`` has (text_id, first_id, sketches), a row for each text, and
+    ``texts`` (text_id, doc_id, text) holds the texts.  Texts with a common
+    sketch share a bucket.  The text that shares most sketches with others
+    leads it, which among edited copies is the one they stem from, and is
+    compared with all others.  Where a leader finds near duplicates, what it
+    leaves over is led once more.  The work thus follows the number of texts in
+    a bucket, not that of its pairs.
     """
-    links = compared = mates = None
-    while True:
-        leaders = staged(entries.groupBy("bucket").agg(F.min("text_id").alias("leader"), F.count(F.lit(1)).alias("texts"))
-                         .where("texts > 1").select("bucket", "leader"), "leaders")
-        led = staged(entries.join(leaders, "bucket").where("text_id > leader")
-                     .select("bucket", "leader", F.col("text_id").alias("member")), "buckets")
+    entries = distinct.select("text_id", F.explode("sketches").alias("bucket"))
+    shared = staged(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1"), "shared-buckets")
+    entries = staged(entries.join(shared, "bucket"), "entries")
+    # Near duplicates have COMMON sketches in common, so fewer cannot make one.
+    weights = entries.groupBy("text_id").agg(F.sum("mates").alias("weight"), F.count(F.lit(1)).alias("shared"))
+    weights = staged(weights.where(F.col("shared") >= COMMON).select("text_id", "weight"), "weights")
+    entries = entries.select("text_id", "bucket").join(weights, "text_id")
+    involved = staged(distinct.join(weights.select("text_id"), "text_id"), "involved")
+    wanted = involved.select(F.col("text_id").alias("w_id"), "first_id")
+    texts = staged(texts.join(wanted, (F.col("text_id") == F.col("w_id")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+                   .select("text_id", "text"), "sketch-mates")
+    side = lambda frame, name, column, new: frame.select(F.col("text_id").alias(name), F.col(column).alias(new))
+    links = compared = None
+    for _ in range(ROUNDS):
+        leaders = staged(entries.groupBy("bucket").agg(F.max(F.struct("weight", "text_id")).alias("top"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("bucket", F.col("top.text_id").alias("leader")), "leaders")
+        led = staged(entries.join(leaders, "bucket").where("text_id != leader")
+                     .select("bucket", "leader", F.col("text_id").alias("member"), "weight"), "led")
         pairs = led.select("leader", "member").distinct()
-        if mates is None:
-            involved = pairs.select(F.explode(F.array("leader", "member")).alias("text_id")).distinct()
-            mates = staged(texts.join(involved, "text_id", "left_semi"), "sketch-mates")
-        else:
+        if compared is not None:
             pairs = pairs.join(compared, ["leader", "member"], "left_anti")
-        both = (pairs.join(mates.select(F.col("text_id").alias("leader"), F.col("text").alias("leading")), "leader")
-                .join(mates.select(F.col("text_id").alias("member"), "text"), "member")
+        alike = staged(pairs.join(side(involved, "leader", "sketches", "ours"), "leader")
+                       .join(side(involved, "member", "sketches", "theirs"), "member")
+                       .where(F.size(F.array_intersect("ours", "theirs")) >= COMMON).select("leader", "member"), "alike")
+        both = (alike.join(side(texts, "leader", "text", "leading"), "leader").join(side(texts, "member", "text", "text"), "member")
                 .select("leader", "member", "leading", "text"))
-        results = staged(both.mapInArrow(_compare, "leader binary, member binary, similarity double"), "compared")
-        found = results.where(F.col("similarity") >= SIMILARITY).select("leader", "member")
+        found = staged(both.mapInArrow(_compare, "leader binary, member binary, similarity double")
+                       .where(F.col("similarity") >= SIMILARITY).select("leader", "member"), "links")
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links.toDF("src", "dst")
-        tried = results.select("leader", "member")
-        compared = tried if compared is None else compared.unionByName(tried)
-        entries = led.join(links, ["leader", "member"], "left_anti").select("bucket", F.col("member").alias("text_id"))
+        compared = alike
+        fruitful = led.join(found, ["leader", "member"]).select("bucket").distinct()
+        entries = (led.join(found, ["leader", "member"], "left_anti").join(fruitful, "bucket", "left_semi")
+                   .select("bucket", F.col("member").alias("text_id"), "weight"))
+    return links.toDF("src", "dst")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -180,10 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # One row stands for all copies of a text, so copies crowd no bucket.
     first = staged(sketched.where(F.size("sketches") > 0).groupBy("text_id")
                    .agg(F.min("doc_id").alias("first_id"), F.any_value("sketches").alias("sketches")), "distinct-texts")
-    single = first.select(F.col("text_id").alias("t_id"), "first_id")
-    texts = (keyed.join(single, (F.col("text_id") == F.col("t_id")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-             .select("text_id", "text"))
-    links = near_links(texts, first.select("text_id", F.explode("sketches").alias("bucket")))
+    links = near_links(first, keyed)
     groups = connected_components(links).select(F.col("id").alias("text_id"), "component")
     rows = staged(rows.join(groups, "text_id", "left")
                   .select("doc_id", F.coalesce("component", "text_id").alias("component")), "grouped")
