@@ -64,7 +64,9 @@ def identities(texts: DataFrame, block_bytes: int = BLOCK_BYTES,
     names = staged(_block_names(cut.select("row", "pos", "blocks", "block", fingerprint(F.col("block")).alias("print"))),
                    "names")
     longest = names.agg(F.max("blocks")).first()[0] or 1
-    done, level = names.where("blocks = 1").select("row", F.struct(F.lit(0).alias("level"), "name").alias("identity")), 0
+    # Repeated rows are still apart here; pairs are formed once for them.
+    done, level = names.where("blocks = 1").select(
+        "row", F.struct(F.lit(0).alias("level"), "name").alias("identity")).distinct(), 0
     names = names.where("blocks > 1")
     while longest > 1:
         level, longest = level + 1, (longest + 1) // 2
