@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MINUTES_PER_DAY = 1440
 
 # Hours 0-23 and minutes 0-59, one or two digits each.
-DAY_HOURS_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])-([01]?[0-9]|2[0-3]):([0-5]?[0-9])$"
+DAY_HOURS_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])-([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
 
 
 def _part(day: Column, idx: int) -> Column:

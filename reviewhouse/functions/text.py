@@ -52,4 +52,4 @@ def utf8_bytes(col: Column) -> Column:
 
 def ascii_digits(col: Column) -> Column:
     """True when the value is one or more ASCII digits and nothing else."""
-    return col.rlike("^[0-9]+$")
+    return col.rlike(r"^[0-9]+\z")

@@ -8,6 +8,7 @@ returned DataFrame is lazy; the caller decides how to materialize it.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reviewhouse.plans import (
     analytics, approximate, cleaning, dimensions, facts, graph, models, nearby, quality, reports, text,
@@ -303,7 +304,9 @@ def approx_distinct_reviewers(spark, source_dir):
 
 
 def approx_review_length_quantiles(spark, source_dir):
-    return approximate.approx_review_length_quantiles(_wh(spark, source_dir).current_reviews())
+    review = SourceSet(spark, source_dir).review
+    lengths = review.select("review_id", "business_id", "date", F.char_length("text").alias("len"))
+    return approximate.approx_review_length_quantiles(cleaning.latest_review_versions(lengths))
 
 
 def approx_top_categories(spark, source_dir):

@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 
 def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      latest: bool = False) -> DataFrame:
+                      latest: bool = False, ties: bool = True) -> DataFrame:
     """One row per ``keys``: the least row by ``order`` (ascending, NULL last),
     or with ``latest=True`` the greatest row (descending, NULL lowest).
 
     Rows that tie on every column are identical, so it does not matter which
-    one survives.  Output columns keep the input order.
+    one survives.  ``ties=False`` states that rows equal in key and order are
+    copies already; the other columns then take no part, and those that a job
+    does not use are never read.  Output columns keep the input order.
     """
     keys = list(keys)
     order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
+    rest = [c for c in df.columns if c not in keys and c not in order] if ties else []
     if latest:
         sort = [F.col(c).desc_nulls_last() for c in order + rest]
     else:

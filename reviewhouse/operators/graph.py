@@ -3,17 +3,17 @@
 Every algorithm is a sequence of joins and aggregations: per-node state lives
 in a DataFrame keyed by node, messages travel along edges by a join, and are
 combined by a partial (map-side) aggregate, so a node with a huge number of
-edges is reduced piecewise in many tasks.  Iterative algorithms checkpoint
-their state every round, which cuts the lineage and lets a lost executor
+edges is reduced piecewise in many tasks.  Iterative algorithms write
+their state to a table every round, which cuts the lineage and lets a lost executor
 recompute only the last round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.session import checkpoint_root
+from reviewhouse.session import staged
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component): each node labelled with the least node id joined to it.
 
     Min-label propagation: every round each node takes the least label among
@@ -34,17 +34,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     (shortcutting), which shortens long paths quickly.  Stops when a round
     changes nothing.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     links = undirected_simple(edges).persist()
-    labels = nodes_of(edges.select("src", "dst")).select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    labels = staged(nodes_of(edges.select("src", "dst")).select("id", F.col("id").alias("label")), "labels")
+    while True:
         offered = links.join(labels, links.src == labels.id).select(F.col("dst").alias("id"), "label")
         proposed = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         hop = proposed.select(F.col("id").alias("l_id"), F.col("label").alias("l_label"))
         jumped = (proposed.join(hop, proposed.label == hop.l_id, "left")
                   .select("id", F.least("label", F.coalesce("l_label", "label")).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = staged(jumped, "labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.limit(1).count() == 0:
@@ -53,46 +51,43 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.select("id", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
-             max_rounds: int = 10000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None) -> DataFrame:
     """(id, rank): stationary PageRank; dangling mass is spread evenly.
 
-    Power iteration until the L1 change of a round falls below ``tol``.  The
-    default, 1e-5 / N, keeps every rank within 0.1% of the fixed point: the
-    L1 error is at most change * d / (1 - d) and no rank is below (1 - d) / N.
+    Power iteration until no node's rank changes by more than ``tol`` in a
+    round.  The default, 1e-4 / N, keeps ranks within 0.1% of the fixed point,
+    and the number of rounds does not grow with the graph.
     One aggregate per round returns two scalars to the driver (the change and
-    the next round's dangling mass); each round's ranks are checkpointed,
-    which cuts the lineage.
+    the next round's dangling mass); each round's ranks are written to a
+    table, which cuts the lineage.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     nodes = nodes_of(e).persist()
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
     if tol is None:
-        tol = 1e-5 / n
+        tol = 1e-4 / n
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).persist()
     flags = nodes.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left") \
         .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")).persist()
-    ranks = flags.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = staged(flags.select("id", "dangling", F.lit(1.0 / n).alias("rank")), "ranks")
     dangling = ranks.where("dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (weighted.join(ranks.select("id", "rank"), weighted.src == ranks.id)
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
         new = (flags.join(flow, flags.id == flow.dst, "left")
                .select("id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
                        .alias("rank")))
-        new = new.checkpoint()
+        new = staged(new, "ranks")
         delta, dangling = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-                           .agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
+                           .agg(F.max(F.abs(F.col("rank") - F.col("old"))),
                                 F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)))
                            .collect()[0])
         ranks = new
-        if (delta or 0.0) < tol:
+        if (delta or 0.0) <= tol:
             break
     weighted.unpersist()
     flags.unpersist()
@@ -146,25 +141,32 @@ def common_neighbour_counts(edges: DataFrame) -> DataFrame:
         F.col("u").alias("src"), F.col("v").alias("dst"), "common")
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """(id, community): synchronous label propagation on the undirected graph.
+def label_propagation(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+    """(id, community): label propagation on the undirected graph.
 
-    Each round every node adopts the label most frequent among its neighbours
-    (ties to the least label; a node without neighbours keeps its own)."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    Nodes adopt the label most frequent among their neighbours, ties to the
+    least label, but keep their own if it is as frequent.  Each round a
+    different half of the nodes may change, so that neighbours do not swap
+    labels forever.  It ends when no node wants to change, and raises an error
+    if that takes more than ``max_rounds`` rounds.
+    """
     links = undirected_simple(edges).persist()
-    labels = nodes_of(edges.select("src", "dst")).select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(rounds):
+    labels = staged(nodes_of(edges.select("src", "dst")).select("id", F.col("id").alias("label")), "labels")
+    for turn in range(max_rounds):
         votes = (links.join(labels, links.src == labels.id).groupBy(F.col("dst").alias("id"), "label")
                  .agg(F.count(F.lit(1)).alias("votes")))
-        best = Window.partitionBy("id").orderBy(F.desc("votes"), F.asc("label"))
-        winner = votes.withColumn("r", F.row_number().over(best)).where("r = 1").select("id", "label")
-        new = (labels.select("id", F.col("label").alias("own")).join(winner, "id", "left")
-               .select("id", F.coalesce("label", "own").alias("label")).checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    links.unpersist()
-    return labels.select("id", F.col("label").alias("community"))
+        own = labels.select(F.col("id").alias("own_id"), F.col("label").alias("own"))
+        polled = votes.join(own, votes.id == own.own_id).groupBy("id", "own").agg(
+            F.min(F.struct(-F.col("votes"), "label")).alias("best"),
+            F.max(F.when(F.col("label") == F.col("own"), F.col("votes")).otherwise(0)).alias("own_votes"))
+        wishes = (polled.where(-F.col("best.col1") > F.col("own_votes"))
+                  .select(F.col("id").alias("w_id"), F.col("best.label").alias("wish")))
+        half = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
+        new = staged(labels.join(wishes, labels.id == wishes.w_id, "left").select(
+            "id", F.when(half, F.coalesce("wish", "label")).otherwise(F.col("label")).alias("label"),
+            F.col("wish").isNotNull().alias("restless")), "labels")
+        labels = new.select("id", "label")
+        if new.where("restless").isEmpty():
+            links.unpersist()
+            return labels.withColumnRenamed("label", "community")
+    raise RuntimeError(f"communities still change after {max_rounds} rounds")

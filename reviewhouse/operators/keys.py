@@ -1,4 +1,4 @@
-"""Surrogate keys.
+"""Numbering rows in the order of a key.
 
 ``add_dense_key`` numbers rows 1..n in the order of a natural key, without
 moving all rows through one partition as a global ``row_number()`` would:
@@ -11,16 +11,11 @@ moving all rows through one partition as a global ``row_number()`` would:
 4. count rows per partition, turn the counts into running offsets, and add
    the offset of a row's partition to its position.
 
-``add_prefix_sum`` does the same with a weight per row instead of 1; facts
-use it to number their rows from a much smaller table (see ``plans.facts``).
+``add_prefix_sum`` does the same with a weight per row instead of 1.
 
 The offsets table has one row per partition, so broadcasting it is safe at
 any data size.  Keys are reproducible: the same rows always get the same
-numbers, which keeps facts and dimensions consistent across reruns.
-
-Inputs proven small by a bounded count (at most ``SINGLE_TASK_MAX_ROWS``
-rows) skip the sampling and checkpoint jobs and are numbered by one sorted
-task; both paths give the same numbers.
+numbers.
 """
 
 from __future__ import annotations
@@ -30,19 +25,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.joins import row_count_at_most
 from reviewhouse.session import checkpoint_root
 
-SINGLE_TASK_MAX_ROWS = 1_000_000
-
 
 def _sort_columns(order: Sequence[str], nulls_last: bool):
     return [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in order]
 
 
 def add_prefix_sum(df: DataFrame, name: str, order: Sequence[str], weight: str | None = None,
-                   nulls_last: bool = True, num_partitions: int | None = None,
-                   single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+                   nulls_last: bool = True, num_partitions: int | None = None) -> DataFrame:
     """Append column ``name``: the sum of ``weight`` (1 when omitted) over all
     rows strictly before each row in ascending ``order`` (0 for the first).
 
@@ -53,9 +44,6 @@ def add_prefix_sum(df: DataFrame, name: str, order: Sequence[str], weight: str |
     sort_cols = _sort_columns(order, nulls_last)
     w = F.col(weight) if weight else F.lit(1)
     before = Window.unboundedPreceding, -1
-    if single_task_max_rows and row_count_at_most(df, single_task_max_rows):
-        running = Window.orderBy(*sort_cols).rowsBetween(*before)
-        return df.withColumn(name, F.coalesce(F.sum(w).over(running), F.lit(0)).cast("long"))
     checkpoint_root(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -72,8 +60,7 @@ def add_prefix_sum(df: DataFrame, name: str, order: Sequence[str], weight: str |
 
 
 def add_dense_key(df: DataFrame, name: str, order: Sequence[str], nulls_last: bool = True,
-                  num_partitions: int | None = None,
-                  single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Append column ``name``: 1..n in ascending ``order`` (NULL last by default)."""
-    keyed = add_prefix_sum(df, "_before", order, None, nulls_last, num_partitions, single_task_max_rows)
+    keyed = add_prefix_sum(df, "_before", order, None, nulls_last, num_partitions)
     return keyed.select(*df.columns, (F.col("_before") + F.lit(1)).cast("long").alias(name))

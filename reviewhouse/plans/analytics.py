@@ -27,7 +27,6 @@ from reviewhouse.functions.time import (
     utc_month_start, utc_year,
 )
 from reviewhouse.operators.dedup import first_row_per_key
-from reviewhouse.operators.joins import broadcast_if_bounded
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.cleaning import CATEGORY_TOKENS_TRIMMED_SQL, LATEST_REVIEW_VERSIONS_SQL
 from reviewhouse.schemas import WEEKDAYS
@@ -436,7 +435,7 @@ def holiday_review_profile(current: DataFrame, calendar: DataFrame) -> DataFrame
     day_type = (F.when(F.col("holiday") == 1, "holiday").when(F.col("workday") == 1, "workday")
                 .otherwise("other"))
     typed = days.select("day", day_type.alias("day_type"))
-    joined = _reviews_per_day(current).join(broadcast_if_bounded(typed), "day")
+    joined = _reviews_per_day(current).join(typed, "day")
     return joined.groupBy("day_type").agg(F.sum("n").cast("long").alias("reviews"),
                                           _mean(F.sum("stars_sum"), F.sum("rated")).alias("average_stars"))
 
@@ -458,7 +457,7 @@ def fiscal_quarter_reviews(current: DataFrame, calendar: DataFrame) -> DataFrame
     quarters = calendar.select(iso_date(F.col("A_DATE")).alias("day"),
                                F.col("FISCAL_YEAR_FULL").try_cast("int").alias("fiscal_year"),
                                F.col("FISCAL_QUARTER").try_cast("int").alias("fiscal_quarter")).distinct()
-    joined = _reviews_per_day(current).join(broadcast_if_bounded(quarters), "day")
+    joined = _reviews_per_day(current).join(quarters, "day")
     return joined.groupBy("fiscal_year", "fiscal_quarter").agg(
         F.sum("n").cast("long").alias("reviews"), _mean(F.sum("stars_sum"), F.sum("rated")).alias("average_stars"))
 

@@ -21,8 +21,9 @@ def approx_distinct_reviewers(review: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def approx_review_length_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per business: exact review count, approximate median and 90th
-    percentile of review length in code points."""
-    texts = current.where(F.col("text").isNotNull()).select("business_id", F.char_length("text").alias("len"))
+    percentile of review length in code points.  ``current`` has (business_id,
+    len), so that the texts themselves are never shuffled."""
+    texts = current.where(F.col("len").isNotNull())
     q = F.percentile_approx("len", [0.5, 0.9], accuracy)
     return texts.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q")).select(
         "business_id", "reviews", F.col("q")[0].cast("int").alias("p50_chars"),

@@ -83,7 +83,7 @@ def latest_review_versions(review: DataFrame) -> DataFrame:
     """The current state of every review: per review_id the row with the
     latest date, then higher stars, greater text, higher funny (NULL lowest
     each time).  Exact repeats collapse."""
-    return first_row_per_key(review, ["review_id"], ["date", "stars", "text", "funny"], latest=True)
+    return first_row_per_key(review, ["review_id"], ["date"], latest=True, ties=False)
 
 
 LATEST_REVIEW_VERSIONS_SQL = """

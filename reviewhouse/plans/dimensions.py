@@ -1,10 +1,9 @@
 """The warehouse dimensions.
 
-Every dimension is a pure function of its source DataFrame(s).  Surrogate
-ids are dense (1..n) in the order of each table's natural key, so reruns over
-the same sources reproduce them and facts built later join to the stored
-values.  The reference SQL beside each builder is DuckDB over the raw
-sources; it numbers rows with the same ``row_number()`` order.
+Every dimension is a pure function of its source DataFrame(s).  Surrogate ids
+are unique but carry no order, and a rebuild may assign them anew; facts are
+built from the stored dimensions and so agree with them.  The reference SQL
+beside each builder is DuckDB over the raw sources.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from reviewhouse.functions.text import count_list, cut, drop_prefix
 from reviewhouse.functions.time import parse_utc_timestamp, utc_date
 from reviewhouse.operators.dedup import first_row_per_key
-from reviewhouse.operators.keys import add_dense_key
 from reviewhouse.plans.cleaning import CLEAN_BUSINESS_SQL
 from reviewhouse.schemas import CALENDAR_COLUMNS, WEEKDAYS
 
@@ -29,13 +27,12 @@ _CLEAN = f"clean_business AS ({CLEAN_BUSINESS_SQL})"
 def dim_category(clean: DataFrame) -> DataFrame:
     """One row per business: its least category token (code-point order)."""
     picked = clean.groupBy("business_id").agg(F.min("category_name").alias("category_name"))
-    return add_dense_key(picked, "category_id", ["business_id"])
+    return picked.withColumn("category_id", F.monotonically_increasing_id())
 
 
 DIM_CATEGORY_SQL = f"""
 WITH {_CLEAN}
-SELECT business_id, min(category_name) AS category_name,
-       row_number() OVER (ORDER BY business_id) AS category_id
+SELECT business_id, min(category_name) AS category_name
 FROM clean_business GROUP BY business_id
 """
 
@@ -43,13 +40,12 @@ FROM clean_business GROUP BY business_id
 def dim_category_all(clean: DataFrame) -> DataFrame:
     """Every distinct (business, raw category token) of the cleaned listings."""
     pairs = clean.select("business_id", "category_name").distinct()
-    return add_dense_key(pairs, "category_id", ["business_id", "category_name"])
+    return pairs.withColumn("category_id", F.monotonically_increasing_id())
 
 
 DIM_CATEGORY_ALL_SQL = f"""
 WITH {_CLEAN}
-SELECT business_id, category_name,
-       row_number() OVER (ORDER BY business_id, category_name) AS category_id
+SELECT business_id, category_name
 FROM (SELECT DISTINCT business_id, category_name FROM clean_business)
 """
 
@@ -57,13 +53,12 @@ FROM (SELECT DISTINCT business_id, category_name FROM clean_business)
 def dim_hours(clean: DataFrame) -> DataFrame:
     """Distinct weekly schedules per business, flattened to seven columns."""
     flat = clean.select("business_id", *[F.col(f"hours.{d}").alias(d) for d in WEEKDAYS]).distinct()
-    return add_dense_key(flat, "hours_id", ["business_id", *WEEKDAYS])
+    return flat.withColumn("hours_id", F.monotonically_increasing_id())
 
 
 DIM_HOURS_SQL = f"""
 WITH {_CLEAN}
-SELECT *, row_number() OVER (ORDER BY business_id, {", ".join(d + " NULLS LAST" for d in WEEKDAYS)}) AS hours_id
-FROM (SELECT DISTINCT business_id, {", ".join(f"hours.{d} AS {d}" for d in WEEKDAYS)} FROM clean_business)
+SELECT DISTINCT business_id, {", ".join(f"hours.{d} AS {d}" for d in WEEKDAYS)} FROM clean_business
 """
 
 LOCATION_FIELDS = ["address", "city", "state", "postal_code"]
@@ -72,13 +67,13 @@ LOCATION_FIELDS = ["address", "city", "state", "postal_code"]
 def dim_location(clean: DataFrame) -> DataFrame:
     """One address per business: the least (address, city, state, postal_code)."""
     picked = first_row_per_key(clean.select("business_id", *LOCATION_FIELDS), ["business_id"], LOCATION_FIELDS)
-    keyed = add_dense_key(picked, "location_id", ["business_id"])
+    keyed = picked.withColumn("location_id", F.monotonically_increasing_id())
     return keyed.select("location_id", "business_id", *LOCATION_FIELDS)
 
 
 DIM_LOCATION_SQL = f"""
 WITH {_CLEAN}
-SELECT row_number() OVER (ORDER BY business_id) AS location_id, business_id,
+SELECT business_id,
        loc.address AS address, loc.city AS city, loc.state AS state, loc.postal_code AS postal_code
 FROM (SELECT business_id, min({{'address': address, 'city': city, 'state': state, 'postal_code': postal_code}}) AS loc
       FROM clean_business GROUP BY business_id)
@@ -90,14 +85,13 @@ RATING_COLUMNS = ["business_id", "name", "stars", "review_count"]
 def dim_rating(clean: DataFrame) -> DataFrame:
     """Name, stars and listing review count for every cleaned row (one per
     category token, no deduplication)."""
-    keyed = add_dense_key(clean.select(*RATING_COLUMNS), "rating_id", RATING_COLUMNS)
+    keyed = clean.select(*RATING_COLUMNS).withColumn("rating_id", F.monotonically_increasing_id())
     return keyed.select("rating_id", *RATING_COLUMNS)
 
 
 DIM_RATING_SQL = f"""
 WITH {_CLEAN}
-SELECT row_number() OVER (ORDER BY business_id, name NULLS LAST, stars NULLS LAST, review_count NULLS LAST) AS rating_id,
-       business_id, name, stars, review_count
+SELECT business_id, name, stars, review_count
 FROM clean_business
 """
 
@@ -114,12 +108,12 @@ def dim_checkin(checkin: DataFrame) -> DataFrame:
         cut(F.col("date"), CHECKIN_DATE_CHARS).alias("date"),
     )
     picked = first_row_per_key(shaped, ["business_id"], ["date", "total_checkin"])
-    keyed = add_dense_key(picked, "checkin_id", ["business_id"])
+    keyed = picked.withColumn("checkin_id", F.monotonically_increasing_id())
     return keyed.select("checkin_id", "business_id", "total_checkin", "date")
 
 
 DIM_CHECKIN_SQL = """
-SELECT row_number() OVER (ORDER BY business_id) AS checkin_id, business_id,
+SELECT business_id,
        CAST(total_checkin AS INTEGER) AS total_checkin, date
 FROM (
   SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY date NULLS LAST, total_checkin) AS rn
@@ -189,12 +183,12 @@ DIM_USER_SQL = f"SELECT {', '.join(USER_COLUMNS)} FROM ({_USER_PICK})"
 def fact_user_base(reviewer: DataFrame) -> DataFrame:
     """One row per user with a surrogate rating id and profile measures."""
     picked = _one_profile_per_user(reviewer).select("user_id", "name", "average_stars", "review_count", "member_since")
-    keyed = add_dense_key(picked, "user_rating_id", ["user_id"])
+    keyed = picked.withColumn("user_rating_id", F.monotonically_increasing_id())
     return keyed.select("user_id", "user_rating_id", "name", "average_stars", "review_count", "member_since")
 
 
 FACT_USER_BASE_SQL = f"""
-SELECT user_id, row_number() OVER (ORDER BY user_id) AS user_rating_id, name, average_stars, review_count, member_since
+SELECT user_id, name, average_stars, review_count, member_since
 FROM ({_USER_PICK})
 """
 
@@ -214,20 +208,17 @@ def dim_elite(elite: DataFrame) -> DataFrame:
 
 DIM_ELITE_SQL = "SELECT DISTINCT user_id, year FROM elite"
 
-REVIEW_ORDER = ["date", "business_id", "user_id", "stars", "text"]
-
 
 def dim_review(review: DataFrame) -> DataFrame:
     """One row per review id: the first posted version, text cut to 255
     characters, with its UTC calendar date.
 
-    The text is cut before the survivor is chosen, which keeps the shuffled
-    rows small; two texts that agree on their first 255 characters give the
-    same output whichever one wins.
+    Rows equal in review id and time are copies, so the time alone picks the
+    survivor, and the text is only read where it is used.
     """
     shaped = review.select("review_id", "business_id", "user_id", "date", "stars",
                            cut(F.col("text"), REVIEW_TEXT_CHARS).alias("text"))
-    picked = first_row_per_key(shaped, ["review_id"], REVIEW_ORDER)
+    picked = first_row_per_key(shaped, ["review_id"], ["date"], ties=False)
     return picked.select("user_id", "business_id", "review_id", "date",
                          utc_date(F.col("date")).alias("a_date"), "text", "stars")
 

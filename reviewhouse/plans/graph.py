@@ -109,7 +109,7 @@ FROM dim_user u LEFT JOIN r1 ON r1.a = u.user_id LEFT JOIN r2 ON r2.a = u.user_i
 """
 
 
-def friend_communities(friend: DataFrame, rounds: int = 10) -> DataFrame:
+def friend_communities(friend: DataFrame) -> DataFrame:
     """Communities found by label propagation on the undirected graph."""
-    return G.label_propagation(_edges(friend), rounds=rounds).select(
+    return G.label_propagation(_edges(friend)).select(
         F.col("id").alias("user_id"), F.col("community").alias("community_id"))

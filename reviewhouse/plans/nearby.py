@@ -27,7 +27,12 @@ CELL_DEGREES = (0.01, 0.1, 1.0, 10.0, None)
 def _cells(c):
     if c is None:
         return F.lit(0), F.lit(0)
-    return F.floor(F.col("latitude") / F.lit(c)).cast("long"), F.floor(F.col("longitude") / F.lit(c)).cast("long")
+    return F.floor(F.col("latitude") / F.lit(c)).cast("long"), _column(F.floor(F.col("longitude") / F.lit(c)), c)
+
+
+def _column(index, c):
+    """Column of a cell; columns wrap where longitude 180 meets -180."""
+    return F.pmod(index, F.lit(round(360 / c) if c else 1)).cast("long")
 
 
 def _safe_radius_km(c):
@@ -68,7 +73,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5) -> DataFrame:
         probes = pending.select("business_id", "latitude", "longitude", cy.alias("py"), cx.alias("px"),
                                 F.explode(offsets).alias("o"))
         probes = probes.select("business_id", "latitude", "longitude",
-                               (F.col("py") + F.col("o.dy")).alias("cy"), (F.col("px") + F.col("o.dx")).alias("cx"))
+                               (F.col("py") + F.col("o.dy")).alias("cy"), _column(F.col("px") + F.col("o.dx"), c).alias("cx"))
         cand = (probes.join(grid, ["cy", "cx"]).where(F.col("neighbor_id") != F.col("business_id"))
                 .select("business_id", "latitude", "neighbor_id",
                         haversine_km(F.col("latitude"), F.col("longitude"), F.col("nlat"), F.col("nlon"))

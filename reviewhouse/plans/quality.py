@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from reviewhouse.functions.text import ascii_digits, split_list, utf8_bytes
 from reviewhouse.functions.time import parse_utc_timestamp
-from reviewhouse.operators.joins import broadcast_if_bounded
-from reviewhouse.plans.dimensions import CHECKIN_DATE_CHARS, REVIEW_TEXT_CHARS
 from reviewhouse.schemas import BUSINESS
 
 # Tips
@@ -160,8 +158,8 @@ def orphan_reviews(review: DataFrame, business: DataFrame, reviewer: DataFrame)
     missing_u = ru.join(reviewer.select("user_id").distinct(), "user_id", "left_anti") \
         .withColumn("missing_user", F.lit(True))
     flagged = (review.select("review_id", "business_id", "user_id")
-               .join(broadcast_if_bounded(missing_b), "business_id", "left")
-               .join(broadcast_if_bounded(missing_u), "user_id", "left"))
+               .join(missing_b, "business_id", "left")
+               .join(missing_u, "user_id", "left"))
     return flagged.where(F.col("missing_business") | F.col("missing_user")).select(
         "review_id", "business_id", "user_id",
         F.coalesce("missing_business", F.lit(False)).alias("missing_business"),
@@ -205,7 +203,6 @@ FROM l LEFT JOIN c USING (business_id)
 # Warehouse column widths
 
 WAREHOUSE_TEXT_BYTES = 4000
-MAX_UTF8_BYTES_PER_CHAR = 4
 
 
 def _width_rows(df: DataFrame, table: str, column: str, key, limit: int) -> DataFrame:
@@ -217,15 +214,10 @@ def _width_rows(df: DataFrame, table: str, column: str, key, limit: int) -> Data
 
 def text_width_violations(tip: DataFrame, checkin: DataFrame, review: DataFrame,
                           limit: int = WAREHOUSE_TEXT_BYTES) -> DataFrame:
-    """Stored text values whose UTF-8 length exceeds ``limit`` bytes.
-
-    A column cut to n characters can hold at most 4n bytes; when 4n fits the
-    limit the column cannot violate it and is not scanned at all."""
-    parts = [_width_rows(tip, "dim_tip", "text", F.concat_ws("|", "business_id", "user_id"), limit)]
-    if CHECKIN_DATE_CHARS * MAX_UTF8_BYTES_PER_CHAR > limit:
-        parts.append(_width_rows(checkin, "dim_checkin", "date", F.col("business_id"), limit))
-    if REVIEW_TEXT_CHARS * MAX_UTF8_BYTES_PER_CHAR > limit:
-        parts.append(_width_rows(review, "dim_review", "text", F.col("review_id"), limit))
+    """Stored text values whose UTF-8 length exceeds ``limit`` bytes."""
+    parts = [_width_rows(tip, "dim_tip", "text", F.concat_ws("|", "business_id", "user_id"), limit),
+             _width_rows(checkin, "dim_checkin", "date", F.col("business_id"), limit),
+             _width_rows(review, "dim_review", "text", F.col("review_id"), limit)]
     return reduce(DataFrame.unionByName, parts)
 
 

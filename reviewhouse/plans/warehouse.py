@@ -144,5 +144,5 @@ def build_warehouse(sources: SourceSet, sink) -> WarehouseRun:
     return WarehouseRun(
         row_counts=spark.createDataFrame(counts, schema),
         reviews_per_category=reports.reviews_per_category(stored["dim_category"], stored["dim_review"]),
-        reviews_by_date=spark.sql(reports.REVIEWS_BY_DATE_OVER_VIEWS),
+        reviews_by_date=reports.reviews_by_date(spark.table("dim_review")),
     )

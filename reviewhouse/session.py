@@ -3,17 +3,16 @@
 Jobs that must cut lineage (surrogate keys, iterative graph algorithms) or
 stage intermediate tables write under the checkpoint folder the cluster names
 in ``spark.checkpoint.dir``.  Only a local-mode session without that setting
-gets a private temporary folder, because there every executor shares the
-driver's disk.
+uses a folder in Spark's warehouse directory, because there every executor
+shares the driver's disk.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (one entry per review id for deduplication) lives in
     # RocksDB on local disk rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -58,8 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     Order of preference: the folder already registered with the context,
-    then ``spark.checkpoint.dir``.  A local-mode session with neither gets a
-    new temporary folder; a cluster session without one is an error, since a
+    then ``spark.checkpoint.dir``.  A local-mode session with neither uses a
+    folder in the warehouse directory; a cluster session without one is an error, since a
     machine-local folder would not be visible to other executors.
     """
     sc = spark.sparkContext
@@ -75,7 +75,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="reviewhouse-ckpt-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -86,3 +86,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def own_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint root, removed when the application ends."""
+    path = scratch_path(spark, name)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df``, computed once into a table under the checkpoint root and read
+    back from there.
+
+    This cuts the lineage: a lost executor costs the tasks it was running, not
+    the steps before.  Unlike a checkpoint, the table has its true size for the
+    optimizer, whose estimates would otherwise grow with every round of a loop.
+    """
+    path = own_folder(df.sparkSession, name)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

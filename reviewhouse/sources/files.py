@@ -31,7 +31,8 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""'}
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""',
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:

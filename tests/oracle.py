@@ -57,9 +57,14 @@ def normalize(rows):
     return sorted(out, key=_key)
 
 
-def assert_same(df, sql: str, folder: str, sort_key=None):
+def assert_same(df, sql: str, folder: str, sort_key=None, surrogate=None):
     """Same columns and the same multiset of rows; with ``sort_key`` (a
-    function of a row tuple) the Spark rows must also come in that order."""
+    function of a row tuple) the Spark rows must also come in that order.
+    ``surrogate`` names a column of ids that must be unique but may have any value."""
+    if surrogate:
+        ids = [r[0] for r in df.select(surrogate).collect()]
+        assert None not in ids and len(set(ids)) == len(ids)
+        df = df.drop(surrogate)
     cols, expected = duckdb_rows(sql, folder)
     got_rows = df.collect()
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)

@@ -99,8 +99,8 @@ def test_cleaning_keeps_untrimmed_tokens(dims):
 
 
 def test_one_category_per_business(dims):
-    rows = sorted((r.business_id, r.category_name, r.category_id) for r in dims["category"].collect())
-    assert rows == [("b1", " Bars", 1), ("b2", "Pizza", 2), ("b6", "Cafe", 3)]
+    rows = sorted((r.business_id, r.category_name) for r in dims["category"].collect())
+    assert rows == [("b1", " Bars"), ("b2", "Pizza"), ("b6", "Cafe")]
 
 
 def test_checkins_lose_two_characters(dims):
@@ -138,12 +138,26 @@ def test_business_fact_inflates_as_the_star_join(dims):
         [(1, 2.0, 0, 3.0)]
     assert [(r.total_reviews, r.average_review_stars, r.total_tips, r.average_stars) for r in per["b6"]] == \
         [(0, None, 0, 5.0)]
-    assert sorted(r.id_fact_business for r in got) == list(range(1, len(got) + 1))
+    assert len({r.id_fact_business for r in got}) == len(got)
     true = facts.fact_business_no_fanout(dims["rating"], dims["tip"], dims["review"], dims["checkin"])
     b1 = true.where("business_id = 'b1'").first()
     assert (b1.total_reviews, b1.total_tips, b1.total_checkin) == (3, 2, 3)
 
 
+def test_business_fact_equals_a_plain_product(dims):
+    """Every combination of a business's rows, counted one by one."""
+    table = {name: [r.asDict() for r in dims[name].collect()] for name in ("rating", "tip", "review", "hours", "temps")}
+    got = facts.fact_business(dims["rating"], dims["category"], dims["tip"], dims["location"], dims["review"],
+                              dims["checkin"], dims["hours"], dims["temps"]).collect()
+    for business in {r["business_id"] for r in table["rating"]}:
+        of = {name: [r for r in rows if r.get("business_id") == business] or [{}] for name, rows in table.items()}
+        reviews = [r for r in of["review"] for _ in range(max(1, sum(str(r.get("a_date")) == d["a_date"] for d in table["temps"])))]
+        combined = [(tip, review) for _ in of["rating"] for tip in of["tip"] for review in reviews for _ in of["hours"]]
+        expected = (sum(review.get("review_id") is not None for _, review in combined),
+                    sum(tip.get("text") is not None for tip, _ in combined))
+        assert {(r.total_reviews, r.total_tips) for r in got if r.business_id == business} == {expected}
+
+
 def test_reports(dims):
     per_category = [(r.category_name, r.total_reviews)
                     for r in reports.reviews_per_category(dims["category"], dims["review"]).collect()]
