@@ -10,12 +10,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.llm.common import only, staged, table
+from reviewhouse.llm.common import only, table
 from reviewhouse.llm.exact_dedup import exact_copies
 from reviewhouse.llm.mixing import mixed
 from reviewhouse.llm.order_minhash import near_duplicates
 from reviewhouse.llm.packing import packed
 from reviewhouse.llm.quality_classifier import resampled
+from reviewhouse.session import staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

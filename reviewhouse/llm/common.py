@@ -1,11 +1,10 @@
-"""Reading input tables, staging intermediate ones, and shared expressions."""
+"""Reading input tables and shared expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.session import scratch_path
 
 #: A word is a run of characters other than the blank and the five ASCII controls from tab to return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,34 +14,12 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def own_folder(spark: SparkSession, name: str) -> str:
-    """A new folder that all executors share, removed when the application ends."""
-    path = scratch_path(spark, name)
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return path
-
-
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``kept``; NULL is an id like any other."""
     ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df``, computed once into a table in the shared checkpoint folder and
-    read back from there.
-
-    This cuts the lineage: a lost executor costs the tasks it was running, not
-    the steps before.  The table goes when the application ends.
-    """
-    path = own_folder(df.sparkSession, name)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

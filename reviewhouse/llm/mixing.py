@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.common import staged, table, word_count
+from reviewhouse.llm.common import table, word_count
 from reviewhouse.llm.races import arrives_in_time, finish_lines, log_arrival
+from reviewhouse.session import staged
 
 #: Relative weights of the sources in code-point order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)

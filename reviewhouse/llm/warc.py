@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.common import own_folder, staged, table
+from reviewhouse.llm.common import table
+from reviewhouse.session import own_folder, staged
 
 CRLF = "\r\n"
 #: Pages from this size on are stored once, however often they were captured.
