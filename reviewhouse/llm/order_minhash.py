@@ -33,8 +33,6 @@ SKETCHES = 20
 DRAWN = 4
 #: Sketches that near duplicates have in common; at SIMILARITY fewer occur once in 2,600 times.
 COMMON = 2
-#: How often a bucket is led.
-ROUNDS = 2
 #: Shingles hashed at once, to bound the memory that a very long text needs.
 STRETCH = 1 << 16
 
@@ -139,8 +137,8 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     sketch share a bucket.  The text that shares most sketches with others
     leads it, which among edited copies is the one they stem from, and is
     compared with all others.  Where a leader finds near duplicates, what it
-    leaves over is led once more.  The work thus follows the number of texts in
-    a bucket, not that of its pairs.
+    leaves over is led again, until nothing is left or a leader finds none.  The
+    work thus follows the number of texts in a bucket, not that of its pairs.
     """
     entries = distinct.select("text_id", F.explode("sketches").alias("bucket"))
     shared = staged(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1"), "shared-buckets")
@@ -155,11 +153,13 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
                    .select("text_id", "text"), "sketch-mates")
     side = lambda frame, name, column, new: frame.select(F.col("text_id").alias(name), F.col(column).alias(new))
     links = compared = None
-    for _ in range(ROUNDS):
+    while True:
         leaders = staged(entries.groupBy("bucket").agg(F.max(F.struct("weight", "text_id")).alias("top"), F.count(F.lit(1)).alias("n"))
                          .where("n > 1").select("bucket", F.col("top.text_id").alias("leader")), "leaders")
         led = staged(entries.join(leaders, "bucket").where("text_id != leader")
                      .select("bucket", "leader", F.col("text_id").alias("member"), "weight"), "led")
+        if links is not None and led.isEmpty():
+            return links.toDF("src", "dst")
         pairs = led.select("leader", "member").distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "member"], "left_anti")
@@ -171,11 +171,10 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         found = staged(both.mapInArrow(_compare, "leader binary, member binary, similarity double")
                        .where(F.col("similarity") >= SIMILARITY).select("leader", "member"), "links")
         links = found if links is None else links.unionByName(found)
-        compared = alike
+        compared = alike if compared is None else compared.unionByName(alike)
         fruitful = led.join(found, ["leader", "member"]).select("bucket").distinct()
         entries = (led.join(found, ["leader", "member"], "left_anti").join(fruitful, "bucket", "left_semi")
                    .select("bucket", F.col("member").alias("text_id"), "weight"))
-    return links.toDF("src", "dst")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
