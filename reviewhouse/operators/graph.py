@@ -38,14 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = staged(nodes_of(edges.select("src", "dst")).select("id", F.col("id").alias("label")), "labels")
     while True:
         offered = links.join(labels, links.src == labels.id).select(F.col("dst").alias("id"), "label")
-        proposed = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        own = labels.select("id", "label", F.col("label").alias("old"))
+        proposed = (own.unionByName(offered, allowMissingColumns=True).groupBy("id")
+                    .agg(F.min("label").alias("label"), F.max("old").alias("old")))
         hop = proposed.select(F.col("id").alias("l_id"), F.col("label").alias("l_label"))
         jumped = (proposed.join(hop, proposed.label == hop.l_id, "left")
-                  .select("id", F.least("label", F.coalesce("l_label", "label")).alias("label")))
+                  .select("id", F.least("label", F.coalesce("l_label", "label")).alias("label"), "old"))
         jumped = staged(jumped, "labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where("label != old").isEmpty():
             break
     links.unpersist()
     return labels.select("id", F.col("label").alias("component"))
