@@ -11,14 +11,12 @@ up to 93 days after later-dated ones, so state is kept ``LATE_DAYS`` days.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewhouse.functions.text import drop_prefix
 from reviewhouse.functions.time import parse_utc_timestamp, utc_date, utc_month_start, utc_year
@@ -27,6 +25,7 @@ from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.analytics import checkin_times
 from reviewhouse.plans.quality import TIP_COLUMNS, tip_reason
 from reviewhouse.schemas import REVIEW
+from reviewhouse.session import staged
 
 LATE_DAYS = 95
 BATCH = "batch_id"
@@ -42,6 +41,11 @@ def changelog_writer(path: str):
     return write
 
 
+def _create(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """An empty changelog at ``path``, unless there is one."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(BATCH).parquet(path)
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current table of a changelog: for every key, its row of the latest batch."""
     log = spark.read.parquet(path)
@@ -73,81 +77,94 @@ def review_daily_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # First posting of every review
 
-_FIRST_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
+def first_version_writer(path: str):
+    """``foreachBatch`` function appending the earliest version of every review
+    id that no earlier batch has emitted."""
+    log = changelog_writer(path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        emitted = (batch.sparkSession.read.schema(_EMITTED).parquet(path).where(F.col(BATCH) < batch_id)
+                   .select(F.col("review_id").alias("emitted_id")))
+        new = batch.join(emitted, F.col("review_id").eqNullSafe(F.col("emitted_id")), "left_anti")
+        # Least date with NULL first; the rest of the row breaks ties.
+        order = Window.partitionBy("review_id").orderBy(
+            "date", "business_id", "user_id", "stars", "text", "funny")
+        firsts = new.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn")
+        log(staged(firsts, "first-versions"), batch_id)
+    return write
 
 
-def _first_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    # Earliest version: least date with NULL first; the rest of the row breaks ties.
-    rows = rows.assign(_null=rows["date"].notna()).sort_values(
-        ["_null", "date", "business_id", "user_id", "stars", "text", "funny"], na_position="first", kind="stable")
-    state.update((True,))
-    yield rows.drop(columns=["_null"]).head(1)
+_EMITTED = T.StructType(REVIEW.fields + [T.StructField(BATCH, T.LongType())])
 
 
 def start_review_first_versions(reviews: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Emit every review id once, as its earliest version, into an append-only
-    Parquet sink (exactly once across restarts through the sink's own log).
-    The state is one flag per review id."""
-    firsts = reviews.groupBy("review_id").applyInPandasWithState(
-        _first_version, REVIEW, _FIRST_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (firsts.writeStream.outputMode("append").format("parquet").option("path", path)
+    """Emit every review id once, as its earliest version of the batch that
+    brings it first, into an append-only table."""
+    _create(reviews.sparkSession, path, _EMITTED)
+    return (reviews.writeStream.foreachBatch(first_version_writer(path))
             .option("checkpointLocation", checkpoint).start())
 
 
+def review_first_versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_EMITTED).parquet(path).drop(BATCH)
+
+
 # Business ratings kept current under edits
 
-REVIEW_VERSION_ORDER = ["date", "stars", "text", "funny"]
+_VERSIONS = T.StructType([REVIEW["review_id"], REVIEW["date"], REVIEW["stars"], REVIEW["business_id"],
+                          T.StructField(BATCH, T.LongType())])
+_RATINGS = T.StructType([REVIEW["business_id"], T.StructField("reviews", T.LongType()),
+                         T.StructField("rated", T.LongType()), T.StructField("stars", T.LongType()),
+                         T.StructField(BATCH, T.LongType())])
 
 
-def rating_upsert_writer(reviews_path: str, ratings_path: str, buckets: int = 64):
-    """``foreachBatch`` function keeping two keyed tables current, both
-    bucketed by business: the latest version of every review, and each
-    business's review count, rated count and mean stars.
+def _latest_versions(reviews: DataFrame, name: str) -> DataFrame:
+    """(``name``_id, ``name``): the latest version of every review id."""
+    return reviews.groupBy(F.col("review_id").alias(f"{name}_id")).agg(
+        F.max(F.struct("date", "stars", "business_id")).alias(name))
 
-    A batch rewrites only the business buckets it touches, recomputing them
-    from the stored and incoming reviews, so replaying a batch reproduces the
-    same buckets."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("business_id"), F.lit(buckets)).cast("int").alias("bucket")
-        incoming = batch.select(*REVIEW.fieldNames(), bucket)
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.schema(_BUCKETED_REVIEW).parquet(reviews_path).where(F.col("bucket").isin(touched))
-        merged = stored.unionByName(incoming)
-        current = first_row_per_key(merged, ["review_id"], REVIEW_VERSION_ORDER, latest=True).checkpoint()
-        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(reviews_path)
-        ratings = current.groupBy("bucket", "business_id").agg(
-            F.count(F.lit(1)).alias("reviews"), F.count("stars").alias("rated"), F.avg("stars").alias("average_stars"))
-        ratings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(ratings_path)
-    return write
 
+def rating_upsert_writer(reviews_path: str, ratings_path: str):
+    """``foreachBatch`` function that logs new review versions, and by how much
+    each business's review count, rated count and stars change with them.
 
-_BUCKETED_REVIEW = T.StructType(REVIEW.fields + [T.StructField("bucket", T.IntegerType())])
-_RATINGS = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("business_id", T.StringType()),
-                         T.StructField("reviews", T.LongType()), T.StructField("rated", T.LongType()),
-                         T.StructField("average_stars", T.DoubleType())])
+    A later version takes its earlier one off the business that had it, also
+    when the review moves to another.  A batch reads only what earlier batches
+    logged and writes only its own changes, so repeating it changes nothing."""
+    versions_log, ratings_log = changelog_writer(reviews_path), changelog_writer(ratings_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = _latest_versions(batch, "new")
+        stored = batch.sparkSession.read.schema(_VERSIONS).parquet(reviews_path).where(F.col(BATCH) < batch_id)
+        known = stored.join(new, F.col("review_id").eqNullSafe(F.col("new_id")), "left_semi")
+        changes = new.join(_latest_versions(known, "old"), F.col("new_id").eqNullSafe(F.col("old_id")), "left")
+        changes = staged(changes.where(F.col("old").isNull() | (F.col("new") > F.col("old"))), "review-changes")
+        versions_log(changes.select(F.col("new_id").alias("review_id"), "new.*"), batch_id)
+
+        added = changes.select("new.*", F.lit(1).alias("sign"))
+        removed = changes.where(F.col("old").isNotNull()).select("old.*", F.lit(-1).alias("sign"))
+        ratings_log(added.unionByName(removed).groupBy("business_id").agg(
+            F.sum("sign").alias("reviews"),
+            F.sum(F.when(F.col("stars").isNotNull(), F.col("sign")).otherwise(0)).alias("rated"),
+            F.sum(F.coalesce(F.col("stars") * F.col("sign"), F.lit(0))).alias("stars")), batch_id)
+    return write
 
 
 def start_business_ratings(reviews: DataFrame, reviews_path: str, ratings_path: str,
                            checkpoint: str) -> StreamingQuery:
-    """Keep the current-review and business-rating tables up to date; both
-    are created empty first if they do not exist yet."""
-    spark = reviews.sparkSession
-    for path, schema in ((reviews_path, _BUCKETED_REVIEW), (ratings_path, _RATINGS)):
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("bucket").parquet(path)
+    """Keep the logs of review versions and business ratings up to date."""
+    _create(reviews.sparkSession, reviews_path, _VERSIONS)
+    _create(reviews.sparkSession, ratings_path, _RATINGS)
     return (reviews.writeStream.foreachBatch(rating_upsert_writer(reviews_path, ratings_path))
             .option("checkpointLocation", checkpoint).start())
 
 
 def business_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:
-    return spark.read.schema(_RATINGS).parquet(ratings_path).select("business_id", "reviews", "rated", "average_stars")
+    """Review count, rated count and mean stars of every business that has reviews now."""
+    totals = spark.read.schema(_RATINGS).parquet(ratings_path).groupBy("business_id").agg(
+        *[F.sum(c).alias(c) for c in ("reviews", "rated", "stars")])
+    return totals.where("reviews > 0").select(
+        "business_id", "reviews", "rated", F.when(F.col("rated") > 0, F.col("stars") / F.col("rated")).alias("average_stars"))
 
 
 # Tips per business and month
