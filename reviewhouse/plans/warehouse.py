@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reviewhouse.plans import cleaning, dimensions, facts, reports
+from reviewhouse.plans import cleaning, dimensions, facts, quality, reports
 from reviewhouse.sources.tables import SourceSet
 from reviewhouse.sources.warehouse import conform_types
 
@@ -114,9 +114,14 @@ class WarehouseRun:
 
 def build_warehouse(sources: SourceSet, sink) -> WarehouseRun:
     """Write all 13 warehouse tables to ``sink`` by overwrite and return the
-    stored row counts and the two reports (computed from the stored tables)."""
+    stored row counts and the two reports (computed from the stored tables).
+
+    The sink also gets both reports and, before any table, a list of the text
+    values that are too wide for a warehouse column."""
     spark = sources.spark
     tables = WarehouseTables(sources)
+    sink.write("text_width_violations",
+               quality.text_width_violations(tables.dim_tip(), tables.dim_checkin(), tables.dim_review()))
     # Four dimensions are cut from the cleaned listings: keep that scan in
     # memory (spilling to disk) for the duration of the dimension writes.
     shared = tables.clean_business().persist()
@@ -141,8 +146,11 @@ def build_warehouse(sources: SourceSet, sink) -> WarehouseRun:
         df.createOrReplaceTempView(name)
     counts = [(name, stored[name].count()) for name in WAREHOUSE_TABLES]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-    return WarehouseRun(
+    run = WarehouseRun(
         row_counts=spark.createDataFrame(counts, schema),
         reviews_per_category=reports.reviews_per_category(stored["dim_category"], stored["dim_review"]),
         reviews_by_date=reports.reviews_by_date(spark.table("dim_review")),
     )
+    sink.write("reviews_per_category", run.reviews_per_category)
+    sink.write("reviews_by_date", run.reviews_by_date)
+    return run

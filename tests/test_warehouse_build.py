@@ -4,6 +4,7 @@ every surrogate key in a fact present in its stored dimension."""
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewhouse import jobs
 from reviewhouse.plans.warehouse import WAREHOUSE_TABLES
@@ -27,6 +28,13 @@ def test_build_counts_and_foreign_keys(spark, sf001):
     assert fact.select("id_fact_business").distinct().count() == counts["fact_business"]
     users = read("fact_user").select("user_id")
     assert users.join(read("dim_review").select("user_id").distinct(), "user_id", "left_anti").count() == 0
+    for name in WAREHOUSE_TABLES:
+        for field in read(name).schema.fields:
+            assert not isinstance(field.dataType, (T.DoubleType, T.FloatType)), (name, field)
+            if isinstance(field.dataType, T.DecimalType):
+                assert (field.dataType.precision, field.dataType.scale) == (19, 4), (name, field)
+    for name in ("reviews_per_category", "reviews_by_date", "text_width_violations"):
+        assert sorted(read(name).collect(), key=str) == sorted(getattr(jobs, name)(spark, sf001).collect(), key=str), name
     assert spark.sql("SELECT count(*) FROM dim_review").collect()[0][0] == counts["dim_review"]
 
 
