@@ -223,7 +223,10 @@ def business_monthly_rating(spark, source_dir):
 # Data quality
 
 def tip_quarantine(spark, source_dir):
-    return quality.tip_quarantine(SourceSet(spark, source_dir).tip)
+    """Store usable tips with typed columns apart from the others, and return the others."""
+    good, aside = scratch_path(spark, "tips"), scratch_path(spark, "tip-quarantine")
+    quality.split_tips(SourceSet(spark, source_dir).tip, good, aside)
+    return spark.read.parquet(aside)
 
 
 def business_quarantine(spark, source_dir):

@@ -58,6 +58,14 @@ def read_business_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     return read_json_lines(spark, path, schemas.BUSINESS)
 
 
+def load_business_json(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """The well-formed business listings of ``path``; malformed lines are
+    written to the table at ``quarantine_path``, their text in column ``line``."""
+    rows, rejected = read_business_json(spark, path)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    return rows
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per line; NULL fields are omitted."""
     df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
