@@ -29,7 +29,7 @@ REMEMBERED = 1 << 20
 #: How far from the median of its language a text may lie, in units of the
 #: distance between the median and the quartile on that side.
 REACH = 6.0
-#: The least distance allowed, in units of each measure.
+#: The distance allowed where that quartile equals the median, in units of each measure.
 LEEWAY = {"chars_per_token": 0.3, "byte_share": 0.02, "token_entropy": 1.0}
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -94,12 +94,13 @@ def bands(rows: DataFrame) -> DataFrame:
     """Accepted range of each measure per language, from the quartiles of all its texts.
 
     Values are rounded first, so that quartiles need one counter for each
-    distinct value however many texts there are.
+    distinct value however many texts there are.  The rounding is far finer than
+    the spread of characters per token, whose quartiles lie about 0.02 from the median.
     """
     def band(name: str) -> Column:
-        low, middle, high = (F.percentile(F.round(name, 2), F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return F.struct((middle - F.greatest((middle - low) * REACH, F.lit(LEEWAY[name]))).alias("low"),
-                        (middle + F.greatest((high - middle) * REACH, F.lit(LEEWAY[name]))).alias("high")).alias(name)
+        low, middle, high = (F.percentile(F.round(name, 4), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        reach = lambda spread: F.when(spread > 0, spread * REACH).otherwise(F.lit(LEEWAY[name]))
+        return F.struct((middle - reach(middle - low)).alias("low"), (middle + reach(high - middle)).alias("high")).alias(name)
 
     return rows.groupBy("lang").agg(*map(band, LEEWAY)).select(F.col("lang").alias("b_lang"), F.struct(*LEEWAY).alias("band"))
 

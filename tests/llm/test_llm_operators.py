@@ -199,6 +199,15 @@ def test_fertility_measures_match_definitions(odd):
     assert fertility.measures(text, pieces)[:5] == (9, 15, 0, 1, 6)
 
 
+def test_fertility_bands_reject_noise(spark, sf01):
+    """Against labels that the bands never see, among texts that pass the base rules."""
+    docs, labels = (spark.read.parquet(os.path.join(sf01, f"{name}.parquet")) for name in ("documents", "labels"))
+    judged = fertility.judged(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = judged.where("NOT base_failed").join(labels, "doc_id").toPandas()
+    kept = rows.groupby("quality")["kept"].mean()
+    assert kept[0] < 0.6 and kept[1] > 0.95
+
+
 def test_language_models(spark, odd, empty):
     alphabets = {"x": "abcde", "y": "vwxyz"}
     rows = [(i, " ".join("".join(random.Random(i * 99 + k).choices(alphabets["xy"[i % 2]], k=5)) for k in range(30)), "xy"[i % 2], "a")
