@@ -24,9 +24,12 @@ from reviewhouse.llm.prints import followed, mixed, portions, tokens
 from reviewhouse.operators.graph import connected_components
 from reviewhouse.session import staged
 
-#: Words of a shingle, and the similarity from which texts are near duplicates.
+#: Words of a shingle.
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+#: Texts are near duplicates from a similarity of ALIKE in OF.  Limits are
+#: computed in whole numbers, so that pairs exactly at one are not rounded out.
+ALIKE, OF = 4, 5
+SIMILARITY = ALIKE / OF
 #: Sketches of a text, and shingles in each.  Texts at SIMILARITY share a
 #: given sketch with a chance of 0.8 ** 4, and miss all of them once in 37,000 times.
 SKETCHES = 20
@@ -96,12 +99,12 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     diagonal; matches beyond that band are not aligned.
     """
     longer = max(len(a), len(b))
-    if min(len(a), len(b)) < SIMILARITY * longer or not longer:
+    if OF * min(len(a), len(b)) < ALIKE * longer or not longer:
         return 0.0
     _, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    banded = np.abs(left - right) <= (1 - SIMILARITY) * longer
+    banded = OF * np.abs(left - right) <= (OF - ALIKE) * longer
     left, right = left[banded], right[banded]
-    if len(left) < SIMILARITY * longer:
+    if OF * len(left) < ALIKE * longer:
         return 0.0
     right = right[np.argsort(left)]
     kept = len(right)

@@ -139,6 +139,12 @@ def test_alignment_needs_order():
     assert len(set(order_minhash.labelled(np.repeat(a[:2], 3)).tolist())) == 6
 
 
+def test_alignment_at_the_limit():
+    """A fifth of the longer text stands before the rest, which moves every match by as much."""
+    a = order_minhash.mixed(np.arange(1, 5001, dtype=np.uint64))
+    assert {order_minhash.similarity(a[n // 5:n], a[:n]) for n in range(5, 5001, 5)} == {0.8}
+
+
 def test_odd_rows_near_and_classifier(spark, odd):
     rows = order_minhash.near_duplicates(odd).collect()
     assert sorted((r.doc_id or 0, r.group_id or 0, r.group_size) for r in rows) == [
