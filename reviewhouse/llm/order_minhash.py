@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.common import table
@@ -30,12 +30,16 @@ SHINGLE_WORDS = 5
 #: computed in whole numbers, so that pairs exactly at one are not rounded out.
 ALIKE, OF = 4, 5
 SIMILARITY = ALIKE / OF
-#: Sketches of a text, and shingles in each.  Texts at SIMILARITY share a
-#: given sketch with a chance of 0.8 ** 4, and miss all of them once in 37,000 times.
+#: Sketches of a text, and shingles in each.  Long texts at SIMILARITY share a
+#: given sketch with a chance of 0.8 ** 4, and miss all of them once in 37,000
+#: times; texts of 8 and 10 shingles do once in 3,300 times.
 SKETCHES = 20
 DRAWN = 4
-#: Sketches that near duplicates have in common; at SIMILARITY fewer occur once in 2,600 times.
-COMMON = 2
+#: Near duplicates of at most so many shingles lack at most one of each other's,
+#: so sketches of all shingles but one find every such pair.
+SHORT = 9
+#: Bits that tell whether a text has an odd number of shingles in each of as many cells.
+MARKS = 1024
 #: Shingles hashed at once, to bound the memory that a very long text needs.
 STRETCH = 1 << 16
 
@@ -72,8 +76,16 @@ def shingled(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
+def _joined(drawn: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """A hash of each row of shingles in their order, begun with ``sketch``."""
+    for k in range(drawn.shape[1]):
+        sketch = mixed(sketch) ^ drawn[:, k]
+    return mixed(sketch)
+
+
 def sketches(shingles: np.ndarray) -> np.ndarray:
-    """Order MinHash sketches of one text's labelled shingles."""
+    """Order MinHash sketches of one text's labelled shingles.  A short text
+    has more: one of all its shingles, and one without each of them."""
     places, values = np.zeros((SKETCHES, 0), np.int64), np.zeros((SKETCHES, 0), np.uint64)
     for start in range(0, len(shingles), STRETCH):
         hashed = _MULTIPLIERS[:, None] * shingles[None, start:start + STRETCH]
@@ -83,11 +95,19 @@ def sketches(shingles: np.ndarray) -> np.ndarray:
         if values.shape[1] > DRAWN:
             least = np.argpartition(values, DRAWN - 1, axis=1)[:, :DRAWN]
             values, places = np.take_along_axis(values, least, 1), np.take_along_axis(places, least, 1)
-    drawn = shingles[np.sort(places, axis=1)]
-    sketch = np.arange(SKETCHES, dtype=np.uint64)
-    for k in range(drawn.shape[1]):
-        sketch = mixed(sketch) ^ drawn[:, k]
-    return mixed(sketch)
+    found = _joined(shingles[np.sort(places, axis=1)], np.arange(SKETCHES, dtype=np.uint64))
+    if not DRAWN <= len(shingles) <= SHORT:
+        return found
+    size, more = len(shingles), np.uint64(SKETCHES)
+    others = np.broadcast_to(shingles, (size, size))[~np.eye(size, dtype=bool)].reshape(size, size - 1)
+    return np.concatenate([found, _joined(shingles[None], np.full(1, more)), _joined(others, np.full(size, more))])
+
+
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """MARKS bits of one text, as 64-bit numbers.  Two texts differ in at most
+    as many bits as there are shingles that only one of them has."""
+    odd = np.bincount((shingles % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -125,6 +145,25 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["doc_id", "text_id", "sketches"])
 
 
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, 1):
+        found = shingled(batch.column(1))
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * (MARKS // 64)),
+                                        pa.array(np.concatenate([marks(s) for s in found])))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([len(s) for s in found], pa.int64()), bits],
+                                         ["text_id", "text", "size", "marks"])
+
+
+def _may_be_near(ours: str, theirs: str) -> Column:
+    """Whether two structs of (size, marks) allow the texts to be near
+    duplicates.  At SIMILARITY the shingles that only one text has are at most
+    (OF - ALIKE) / (OF + ALIKE) of the sum of both sizes, so no near duplicate is refused."""
+    a, b = F.col(ours), F.col(theirs)
+    bits = sum(F.bit_count(a["marks"][k].bitwiseXOR(b["marks"][k])) for k in range(MARKS // 64))
+    apart = F.greatest(bits, F.abs(a["size"] - b["size"]))
+    return (OF + ALIKE) * apart <= (OF - ALIKE) * (a["size"] + b["size"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(portions(batches, 2), 3):
         near = [similarity(a, b) for a, b in zip(shingled(batch.column(2)), shingled(batch.column(3)))]
@@ -146,14 +185,14 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     entries = distinct.select("text_id", F.explode("sketches").alias("bucket"))
     shared = staged(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1"), "shared-buckets")
     entries = staged(entries.join(shared, "bucket"), "entries")
-    # Near duplicates have COMMON sketches in common, so fewer cannot make one.
-    weights = entries.groupBy("text_id").agg(F.sum("mates").alias("weight"), F.count(F.lit(1)).alias("shared"))
-    weights = staged(weights.where(F.col("shared") >= COMMON).select("text_id", "weight"), "weights")
+    weights = staged(entries.groupBy("text_id").agg(F.sum("mates").alias("weight")), "weights")
     entries = entries.select("text_id", "bucket").join(weights, "text_id")
-    involved = staged(distinct.join(weights.select("text_id"), "text_id"), "involved")
-    wanted = involved.select(F.col("text_id").alias("w_id"), "first_id")
+    wanted = distinct.join(weights, "text_id").select(F.col("text_id").alias("w_id"), "first_id")
     texts = staged(texts.join(wanted, (F.col("text_id") == F.col("w_id")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-                   .select("text_id", "text"), "sketch-mates")
+                   .select("text_id", "text").mapInArrow(_mark, "text_id binary, text string, size long, marks array<long>"),
+                   "sketch-mates")
+    # Repeated rows give a text several times.
+    marked = staged(texts.groupBy("text_id").agg(F.any_value(F.struct("size", "marks")).alias("marks")), "marks")
     side = lambda frame, name, column, new: frame.select(F.col("text_id").alias(name), F.col(column).alias(new))
     links = compared = None
     while True:
@@ -166,9 +205,9 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         pairs = led.select("leader", "member").distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "member"], "left_anti")
-        alike = staged(pairs.join(side(involved, "leader", "sketches", "ours"), "leader")
-                       .join(side(involved, "member", "sketches", "theirs"), "member")
-                       .where(F.size(F.array_intersect("ours", "theirs")) >= COMMON).select("leader", "member"), "alike")
+        alike = staged(pairs.join(side(marked, "leader", "marks", "ours"), "leader")
+                       .join(side(marked, "member", "marks", "theirs"), "member")
+                       .where(_may_be_near("ours", "theirs")).select("leader", "member"), "alike")
         both = (alike.join(side(texts, "leader", "text", "leading"), "leader").join(side(texts, "member", "text", "text"), "member")
                 .select("leader", "member", "leading", "text"))
         found = staged(both.mapInArrow(_compare, "leader binary, member binary, similarity double")

@@ -145,6 +145,24 @@ def test_alignment_at_the_limit():
     assert {order_minhash.similarity(a[n // 5:n], a[:n]) for n in range(5, 5001, 5)} == {0.8}
 
 
+def test_short_near_duplicates_are_all_found(spark):
+    """Texts of 4 shingles, and the same with one more word at the end."""
+    texts = [" ".join(words(9, seed, 100_000)) for seed in range(400)]
+    rows = by_id(order_minhash.near_duplicates(documents(
+        spark, [(2 * i + k, text if k else text.rsplit(" ", 1)[0], "en", "a") for i, text in enumerate(texts) for k in (0, 1)])))
+    assert [i for i, row in rows.items() if row.group_id != i - i % 2 or row.group_size != 2] == []
+
+
+def test_marks_refuse_no_near_duplicate():
+    """The bits in which two texts differ never exceed the shingles that they do not share."""
+    chance = np.random.default_rng(1)
+    for size in (1, 5, 40, 900, 6000):
+        a = order_minhash.mixed(chance.integers(1, 1 << 60, size, dtype=np.uint64))
+        for lacking in range(0, size, size // 5 + 1):
+            differ = order_minhash.marks(a) ^ order_minhash.marks(a[lacking:])
+            assert sum(int(bits).bit_count() for bits in differ.view(np.uint64)) <= lacking
+
+
 def test_odd_rows_near_and_classifier(spark, odd):
     rows = order_minhash.near_duplicates(odd).collect()
     assert sorted((r.doc_id or 0, r.group_id or 0, r.group_size) for r in rows) == [
