@@ -179,14 +179,16 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     sketch share a bucket.  The text that shares most sketches with others
     leads it, which among edited copies is the one they stem from, and is
     compared with all others.  Where a leader finds near duplicates, what it
-    leaves over is led again, until nothing is left or a leader finds none.  The
-    work thus follows the number of texts in a bucket, not that of its pairs.
+    leaves over is led again, until nothing is left or a leader finds none.  Most
+    texts of a crowded bucket are then in one group, within which no more
+    links are needed.  Texts of a bucket that are still in different groups are
+    all compared, so the groups are those that all pairs with a common sketch give.
     """
     entries = distinct.select("text_id", F.explode("sketches").alias("bucket"))
     shared = staged(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1"), "shared-buckets")
     entries = staged(entries.join(shared, "bucket"), "entries")
     weights = staged(entries.groupBy("text_id").agg(F.sum("mates").alias("weight")), "weights")
-    entries = entries.select("text_id", "bucket").join(weights, "text_id")
+    entries = everywhere = entries.select("text_id", "bucket").join(weights, "text_id")
     wanted = distinct.join(weights, "text_id").select(F.col("text_id").alias("w_id"), "first_id")
     texts = staged(texts.join(wanted, (F.col("text_id") == F.col("w_id")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
                    .select("text_id", "text").mapInArrow(_mark, "text_id binary, text string, size long, marks array<long>"),
@@ -194,6 +196,10 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     # Repeated rows give a text several times.
     marked = staged(texts.groupBy("text_id").agg(F.any_value(F.struct("size", "marks")).alias("marks")), "marks")
     side = lambda frame, name, column, new: frame.select(F.col("text_id").alias(name), F.col(column).alias(new))
+    texts_of = lambda pairs: (pairs.join(side(texts, "leader", "text", "leading"), "leader")
+                              .join(side(texts, "member", "text", "text"), "member").select("leader", "member", "leading", "text"))
+    near = lambda pairs, name: staged(texts_of(pairs).mapInArrow(_compare, "leader binary, member binary, similarity double")
+                                      .where(F.col("similarity") >= SIMILARITY).select("leader", "member"), name)
     links = compared = None
     while True:
         leaders = staged(entries.groupBy("bucket").agg(F.max(F.struct("weight", "text_id")).alias("top"), F.count(F.lit(1)).alias("n"))
@@ -201,22 +207,43 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         led = staged(entries.join(leaders, "bucket").where("text_id != leader")
                      .select("bucket", "leader", F.col("text_id").alias("member"), "weight"), "led")
         if links is not None and led.isEmpty():
-            return links.toDF("src", "dst")
+            break
         pairs = led.select("leader", "member").distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["leader", "member"], "left_anti")
         alike = staged(pairs.join(side(marked, "leader", "marks", "ours"), "leader")
                        .join(side(marked, "member", "marks", "theirs"), "member")
                        .where(_may_be_near("ours", "theirs")).select("leader", "member"), "alike")
-        both = (alike.join(side(texts, "leader", "text", "leading"), "leader").join(side(texts, "member", "text", "text"), "member")
-                .select("leader", "member", "leading", "text"))
-        found = staged(both.mapInArrow(_compare, "leader binary, member binary, similarity double")
-                       .where(F.col("similarity") >= SIMILARITY).select("leader", "member"), "links")
+        found = near(alike, "links")
         links = found if links is None else links.unionByName(found)
         compared = alike if compared is None else compared.unionByName(alike)
         fruitful = led.join(found, ["leader", "member"]).select("bucket").distinct()
         entries = (led.join(found, ["leader", "member"], "left_anti").join(fruitful, "bucket", "left_semi")
                    .select("bucket", F.col("member").alias("text_id"), "weight"))
+    across = staged(_across(everywhere, connected_components(links.toDF("src", "dst")), marked), "across-groups")
+    return links.unionByName(near(across.join(compared, ["leader", "member"], "left_anti"), "late-links")).toDF("src", "dst")
+
+
+def _across(entries: DataFrame, groups: DataFrame, marked: DataFrame) -> DataFrame:
+    """(leader, member): texts of one bucket but different groups that may be near duplicates.
+
+    Texts outside the group of a bucket's weightiest text meet all others, so
+    the members of that group, often nearly all, do not meet each other.
+    """
+    groups = groups.select(F.col("id").alias("text_id"), "component")
+    placed = staged(entries.join(groups, "text_id", "left")
+                    .select("bucket", "text_id", "weight", F.coalesce("component", "text_id").alias("component")), "placed")
+    split = (placed.groupBy("bucket").agg(F.max(F.struct("weight", "text_id", "component")).alias("top"),
+                                          (F.min("component") != F.max("component")).alias("split"))
+             .where("split").select("bucket", F.col("top.component").alias("main")))
+    placed = staged(placed.join(split, "bucket").join(marked, "text_id")
+                    .select("bucket", "text_id", "component", "marks", (F.col("component") == F.col("main")).alias("inside")), "split-buckets")
+    strays = placed.where("NOT inside").select("bucket", F.col("text_id").alias("member"), F.col("component").alias("other"),
+                                               F.col("marks").alias("theirs"))
+    met = placed.select("bucket", F.col("text_id").alias("leader"), "component", "inside", F.col("marks").alias("ours"))
+    return (strays.join(met, (strays["bucket"] == met["bucket"]) & (F.col("component") != F.col("other"))
+                        & (F.col("inside") | (F.col("leader") < F.col("member"))) & _may_be_near("ours", "theirs"))
+            .select("leader", "member").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

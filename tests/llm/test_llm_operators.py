@@ -153,6 +153,21 @@ def test_short_near_duplicates_are_all_found(spark):
     assert [i for i, row in rows.items() if row.group_id != i - i % 2 or row.group_size != 2] == []
 
 
+def test_copies_of_copies_stay_together(spark):
+    """Many texts near one original, each with a copy that is near only to it."""
+    chance, original, texts = random.Random(4), words(100, 1, 100_000), []
+    for i in range(250):
+        edited = list(original)
+        for step in range(2):
+            # Two changes far apart leave 86 of 106 shingles.
+            for place in chance.sample(range(10, 90, 10), 2):
+                edited[place + chance.randrange(3)] = f"new{i}-{step}"
+            texts.append(" ".join(edited))
+    rows = order_minhash.near_duplicates(documents(spark, [(i + 1, t, "en", "a") for i, t in enumerate(texts)]
+                                                   + [(0, " ".join(original), "en", "a")])).collect()
+    assert [row.doc_id for row in rows if row.group_id != 0] == []
+
+
 def test_marks_refuse_no_near_duplicate():
     """The bits in which two texts differ never exceed the shingles that they do not share."""
     chance = np.random.default_rng(1)
