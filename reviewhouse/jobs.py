@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.plans import (
-    analytics, approximate, cleaning, dimensions, facts, graph, models, nearby, quality, reports, text,
+    analytics, approximate, cleaning, dimensions, facts, graph, histories, models, nearby, quality, reports, text,
 )
 from reviewhouse.plans import warehouse
 from reviewhouse.plans.warehouse import WarehouseTables
@@ -220,6 +220,32 @@ def business_monthly_rating(spark, source_dir):
     return analytics.business_monthly_rating(_wh(spark, source_dir).current_reviews())
 
 
+# Histories
+
+def review_version_history(spark, source_dir):
+    return histories.review_version_history(SourceSet(spark, source_dir).review)
+
+
+def friend_led_reviews(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return histories.friend_led_reviews(wh.dim_review(), wh.dim_friend())
+
+
+def user_elite_transitions(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return histories.user_elite_transitions(wh.dim_elite(), wh.current_reviews())
+
+
+def business_activity_panel(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return histories.business_activity_panel(wh.current_reviews(), wh.src.tip, wh.src.checkin)
+
+
+def checkin_business_hours_match(spark, source_dir):
+    src = SourceSet(spark, source_dir)
+    return histories.checkin_business_hours_match(src.checkin, src.business)
+
+
 # Data quality
 
 def tip_quarantine(spark, source_dir):
@@ -252,6 +278,12 @@ def text_width_violations(spark, source_dir):
     return quality.text_width_violations(wh.dim_tip(), wh.dim_checkin(), wh.dim_review())
 
 
+def warehouse_type_check(spark, source_dir):
+    """How many values of each warehouse column its warehouse type cannot hold."""
+    wh = _wh(spark, source_dir)
+    return quality.type_check({name: getattr(wh, name)() for name in warehouse.WAREHOUSE_TABLES})
+
+
 # Friendship graph
 
 def friend_components(spark, source_dir):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,3 +243,40 @@ FROM dim_review WHERE strlen(text) > 4000
 
 
 TEXT_WIDTH_VIOLATIONS_SQL = _width_sql()
+
+# Column types
+
+#: Warehouse types by column type.
+WAREHOUSE_TYPES = {"string": "VARCHAR2(4000)", "int": "NUMBER(10)", "bigint": "NUMBER(19)", "double": "NUMBER(19,4)",
+                   "decimal": "NUMBER(19,4)", "date": "DATE", "timestamp": "TIMESTAMP"}
+#: Measures keep 15 digits before the point and 4 behind it.
+MEASURE_LIMIT = 10 ** 15
+
+
+def _misfit(column: Column, kind: str) -> Column:
+    if kind == "string":
+        return F.octet_length(column) > WAREHOUSE_TEXT_BYTES
+    if kind == "double":
+        # Infinite values are beyond the limit too.
+        return F.isnan(column) | (F.abs(column) >= MEASURE_LIMIT - 0.00005)
+    if kind == "decimal":
+        return F.abs(column) >= MEASURE_LIMIT - 0.00005
+    return F.lit(False)
+
+
+def type_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, warehouse_type, filled, misfits) for every
+    column: how many values it has, and how many its warehouse type cannot hold.
+
+    Those are texts of more than 4,000 UTF-8 bytes, and measures that are not
+    finite or, rounded to 4 decimals, have more than 15 digits before the
+    point.  All columns of a table are counted in one pass.
+    """
+    reports = []
+    for name, table in tables.items():
+        kinds = {column: kind.split("(")[0] for column, kind in table.dtypes}
+        counts = [F.struct(F.lit(column.lower()).alias("column_name"), F.lit(WAREHOUSE_TYPES[kind]).alias("warehouse_type"),
+                           F.count(column).alias("filled"), F.count_if(_misfit(F.col(column), kind)).alias("misfits"))
+                  for column, kind in kinds.items()]
+        reports.append(table.agg(F.array(*counts).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, reports)

@@ -1,10 +1,10 @@
 """Building the whole warehouse.
 
 ``WarehouseTables`` builds each warehouse table lazily from one set of
-sources, once.  ``build_warehouse`` writes the 11 dimensions, reads them back,
-builds the two facts from the *stored* dimensions (so every surrogate key a
-fact carries is one the dimension table holds), writes the facts, registers
-every stored table as a SQL view, and produces the two reports.
+sources, once.  ``build_warehouse`` stages the 11 dimensions and builds the two
+facts from the *staged* ones, so every surrogate key a fact carries is one the
+dimension table holds.  It then checks every column's type, writes all tables,
+registers them as SQL views, and produces the two reports.
 
 Every write is an overwrite and every table is a pure function of the
 sources, so a run stopped at any point is repaired by running again: the
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from reviewhouse.plans import cleaning, dimensions, facts, quality, reports
+from reviewhouse.session import staged
 from reviewhouse.sources.tables import SourceSet
 from reviewhouse.sources.warehouse import conform_types
 
@@ -103,6 +104,8 @@ DIMENSION_TABLES = ["dim_rating", "dim_category", "dim_hours", "dim_location", "
                     "dim_temps", "dim_friend", "dim_elite", "dim_review", "dim_user"]
 FACT_TABLES = ["fact_user", "fact_business"]
 WAREHOUSE_TABLES = DIMENSION_TABLES + FACT_TABLES
+#: In the order in which the fact's builder takes them.
+BUSINESS_FACT_INPUTS = ["dim_rating", "dim_category", "dim_tip", "dim_location", "dim_review", "dim_checkin", "dim_hours", "dim_temps"]
 
 
 @dataclass
@@ -116,41 +119,40 @@ def build_warehouse(sources: SourceSet, sink) -> WarehouseRun:
     """Write all 13 warehouse tables to ``sink`` by overwrite and return the
     stored row counts and the two reports (computed from the stored tables).
 
-    The sink also gets both reports and, before any table, a list of the text
-    values that are too wide for a warehouse column."""
+    Every table is built once into a staged copy.  Before the first write, all
+    columns are checked against their warehouse types; the sink gets the
+    result, the list of texts that are too wide, and both reports."""
     spark = sources.spark
     tables = WarehouseTables(sources)
-    sink.write("text_width_violations",
-               quality.text_width_violations(tables.dim_tip(), tables.dim_checkin(), tables.dim_review()))
     # Four dimensions are cut from the cleaned listings: keep that scan in
-    # memory (spilling to disk) for the duration of the dimension writes.
+    # memory (spilling to disk) until they are staged.
     shared = tables.clean_business().persist()
     try:
-        for name in DIMENSION_TABLES:
-            sink.write(name, conform_types(getattr(tables, name)()))
+        built = {name: staged(getattr(tables, name)(), name) for name in DIMENSION_TABLES}
     finally:
         shared.unpersist()
-    stored = {name: sink.read(name) for name in DIMENSION_TABLES}
-
-    user_fact = facts.fact_user(tables.fact_user_base(), stored["dim_review"], stored["dim_tip"],
-                                stored["dim_friend"], stored["dim_elite"])
-    sink.write("fact_user", conform_types(user_fact))
-    business_fact = facts.fact_business(stored["dim_rating"], stored["dim_category"], stored["dim_tip"],
-                                        stored["dim_location"], stored["dim_review"], stored["dim_checkin"],
-                                        stored["dim_hours"], stored["dim_temps"])
-    sink.write("fact_business", conform_types(business_fact))
-    for name in FACT_TABLES:
-        stored[name] = sink.read(name)
-
+    fitted = {name: conform_types(df) for name, df in built.items()}
+    built["fact_user"] = staged(facts.fact_user(conform_types(tables.fact_user_base()), fitted["dim_review"], fitted["dim_tip"],
+                                                fitted["dim_friend"], fitted["dim_elite"]), "fact_user")
+    built["fact_business"] = staged(facts.fact_business(*[fitted[name] for name in BUSINESS_FACT_INPUTS]), "fact_business")
+
+    check = staged(quality.type_check(built), "type-check")
+    sink.write("warehouse_type_check", check)
+    sink.write("text_width_violations", quality.text_width_violations(built["dim_tip"], built["dim_checkin"], built["dim_review"]))
+    for name in WAREHOUSE_TABLES:
+        sink.write(name, conform_types(built[name]))
+    stored = {name: sink.read(name) for name in WAREHOUSE_TABLES}
     for name, df in stored.items():
         df.createOrReplaceTempView(name)
     counts = [(name, stored[name].count()) for name in WAREHOUSE_TABLES]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-    run = WarehouseRun(
-        row_counts=spark.createDataFrame(counts, schema),
-        reviews_per_category=reports.reviews_per_category(stored["dim_category"], stored["dim_review"]),
-        reviews_by_date=reports.reviews_by_date(spark.table("dim_review")),
-    )
-    sink.write("reviews_per_category", run.reviews_per_category)
-    sink.write("reviews_by_date", run.reviews_by_date)
-    return run
+    return WarehouseRun(spark.createDataFrame(counts, schema), *write_reports(sink))
+
+
+def write_reports(sink) -> tuple[DataFrame, DataFrame]:
+    """Store reviews per category and reviews by date, computed from the stored tables."""
+    found = (reports.reviews_per_category(sink.read("dim_category"), sink.read("dim_review")),
+             reports.reviews_by_date(sink.read("dim_review")))
+    for name, report in zip(("reviews_per_category", "reviews_by_date"), found):
+        sink.write(name, report)
+    return found

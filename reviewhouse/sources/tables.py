@@ -22,18 +22,18 @@ def read_source(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
 
 
 class SourceSet:
-    """The eight raw sources found in one folder."""
+    """The eight raw sources found in one folder, or given as ``tables``."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str = "", fmt: str = "parquet", tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
-        self._cache: dict[str, DataFrame] = {}
+        self.tables = dict(tables or {})
 
     def get(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = read_source(self.spark, self.folder, name, self.fmt)
-        return self._cache[name]
+        if name not in self.tables:
+            self.tables[name] = read_source(self.spark, self.folder, name, self.fmt)
+        return self.tables[name]
 
     @property
     def business(self) -> DataFrame:

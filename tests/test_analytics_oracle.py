@@ -4,7 +4,7 @@ tables and on the copy with NULLs, repeated rows and repeated keys."""
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.plans import analytics, quality, reports
+from reviewhouse.plans import analytics, histories, quality, reports
 
 from oracle import assert_same
 
@@ -26,6 +26,11 @@ CASES = {
     "rating_drift": analytics.RATING_DRIFT_SQL,
     "geo_grid_density": analytics.GEO_GRID_DENSITY_SQL,
     "business_monthly_rating": analytics.BUSINESS_MONTHLY_RATING_SQL,
+    "review_version_history": histories.REVIEW_VERSION_HISTORY_SQL,
+    "friend_led_reviews": histories.FRIEND_LED_REVIEWS_SQL,
+    "user_elite_transitions": histories.USER_ELITE_TRANSITIONS_SQL,
+    "business_activity_panel": histories.BUSINESS_ACTIVITY_PANEL_SQL,
+    "checkin_business_hours_match": histories.CHECKIN_BUSINESS_HOURS_MATCH_SQL,
     "tip_quarantine": quality.TIP_QUARANTINE_SQL,
     "business_quarantine": quality.BUSINESS_QUARANTINE_SQL,
     "source_quality_report": quality.SOURCE_QUALITY_REPORT_SQL,
