@@ -20,6 +20,18 @@ def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
+def one_each(docs: DataFrame, kept: DataFrame, digest: Column) -> DataFrame:
+    """One row of ``docs`` for each doc_id and text in ``kept``.
+
+    The columns of ``kept`` are a doc_id and the ``digest`` of a text.  Rows of
+    another text with the same doc_id go, and repeated rows come once.
+    """
+    kept = kept.toDF("kept_id", "kept_text").groupBy("kept_id", "kept_text").agg(F.count(F.lit(1)).alias("kept_rows"))
+    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (digest == F.col("kept_text"))
+    repeated = docs.join(kept.where("kept_rows > 1"), same).dropDuplicates(["kept_id", "kept_text"])
+    return docs.join(kept.where("kept_rows = 1"), same, "left_semi").unionByName(repeated.select(docs.columns))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.common import table
@@ -182,7 +182,8 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     leaves over is led again, until nothing is left or a leader finds none.  Most
     texts of a crowded bucket are then in one group, within which no more
     links are needed.  Texts of a bucket that are still in different groups are
-    all compared, so the groups are those that all pairs with a common sketch give.
+    compared if they share one of their rarest shingles, as all near duplicates
+    do, so the groups are those that all pairs with a common sketch give.
     """
     entries = distinct.select("text_id", F.explode("sketches").alias("bucket"))
     shared = staged(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1"), "shared-buckets")
@@ -220,59 +221,94 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         fruitful = led.join(found, ["leader", "member"]).select("bucket").distinct()
         entries = (led.join(found, ["leader", "member"], "left_anti").join(fruitful, "bucket", "left_semi")
                    .select("bucket", F.col("member").alias("text_id"), "weight"))
-    across = staged(_across(everywhere, connected_components(links.toDF("src", "dst")), marked), "across-groups")
+    across = staged(_across(everywhere, connected_components(links.toDF("src", "dst")), marked, texts), "across-groups")
     return links.unionByName(near(across.join(compared, ["leader", "member"], "left_anti"), "late-links")).toDF("src", "dst")
 
 
-def _across(entries: DataFrame, groups: DataFrame, marked: DataFrame) -> DataFrame:
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, 1, 1 << 20):
+        found = shingled(batch.column(1))
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), [len(s) for s in found])),
+                                          pa.array(np.concatenate(found).view(np.int64))], ["number", "shingle"])
+
+
+def rare_shingles(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(number, shingle): the rarest shingles of each of ``texts`` (number, text), as far as another text has them too.
+
+    ``sizes`` (number, size) has the number of shingles of each text.
+
+    A near duplicate lacks at most n - ALIKE n / OF of a text's n shingles, so
+    it has one of any n - ALIKE n / OF + 1 of them.  The rarest come first, and
+    most of those are in one text alone.  Texts that share a passage are thus
+    brought together only if it makes up nearly ALIKE in OF of them.
+    """
+    # Dealt by shingle once, which serves both steps.
+    listed = texts.mapInArrow(_list_shingles, "number long, shingle long").repartition("shingle").distinct()
+    known = listed.withColumn("mates", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    own = Window.partitionBy("number")
+    shared = (known.where("mates > 1").withColumn("shared", F.count(F.lit(1)).over(own))
+              .withColumn("place", F.row_number().over(own.orderBy("mates", "shingle"))))
+    # Of the n - ALIKE n / OF + 1 rarest, those in one text alone are left out.
+    return (shared.join(sizes, "number")
+            .where(F.col("place") <= F.col("shared") + 1 - F.expr(f"({ALIKE} * size + {OF - 1}) DIV {OF}")).select("number", "shingle"))
+
+
+def _across(entries: DataFrame, groups: DataFrame, marked: DataFrame, texts: DataFrame) -> DataFrame:
     """(leader, member): texts of one bucket but different groups that may be near duplicates.
 
-    Texts outside the group of a bucket's weightiest text meet all others, so
-    the members of that group, often nearly all, do not meet each other.
+    Such texts meet by their rare shingles.  Those outside the group that most
+    texts with a shingle are in meet all others, so the members of that group,
+    often nearly all, do not meet each other.
     """
     groups = groups.select(F.col("id").alias("text_id"), "component")
     placed = staged(entries.join(groups, "text_id", "left")
-                    .select("bucket", "text_id", "weight", F.coalesce("component", "text_id").alias("component")), "placed")
-    split = (placed.groupBy("bucket").agg(F.max(F.struct("weight", "text_id", "component")).alias("top"),
-                                          (F.min("component") != F.max("component")).alias("split"))
-             .where("split").select("bucket", F.col("top.component").alias("main")))
-    placed = staged(placed.join(split, "bucket").join(marked, "text_id")
-                    .select("bucket", "text_id", "component", "marks", (F.col("component") == F.col("main")).alias("inside")), "split-buckets")
-    strays = placed.where("NOT inside").select("bucket", F.col("text_id").alias("member"), F.col("component").alias("other"),
-                                               F.col("marks").alias("theirs"))
-    met = placed.select("bucket", F.col("text_id").alias("leader"), "component", "inside", F.col("marks").alias("ours"))
-    return (strays.join(met, (strays["bucket"] == met["bucket"]) & (F.col("component") != F.col("other"))
+                    .select("bucket", "text_id", F.coalesce("component", "text_id").alias("component")), "placed")
+    split = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("split")).where("split").select("bucket")
+    loose = staged(placed.join(split, "bucket", "left_semi").select("text_id", "component").distinct().join(marked, "text_id")
+                   .withColumn("number", F.monotonically_increasing_id()), "loose-texts")
+    rare = staged(rare_shingles(texts.join(loose.select("text_id", "number"), "text_id").select("number", "text"),
+                                loose.select("number", F.col("marks.size").alias("size")))
+                  .join(loose, "number").select("shingle", "text_id", "component", "marks"), "rare-shingles")
+    main = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
+            .where("groups > 1").select("shingle", F.col("top.component").alias("main")))
+    rare = staged(rare.join(main, "shingle").withColumn("inside", F.col("component") == F.col("main")), "split-shingles")
+    strays = rare.where("NOT inside").select("shingle", F.col("text_id").alias("member"), F.col("component").alias("other"),
+                                             F.col("marks").alias("theirs"))
+    met = rare.select("shingle", F.col("text_id").alias("leader"), "component", "inside", F.col("marks").alias("ours"))
+    return (strays.join(met, (strays["shingle"] == met["shingle"]) & (F.col("component") != F.col("other"))
                         & (F.col("inside") | (F.col("leader") < F.col("member"))) & _may_be_near("ours", "theirs"))
             .select("leader", "member").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, group_id, group_size, kept) for every row of ``docs`` (doc_id, text).
+    """(doc_id, group_id, group_size, kept, text_id) for every row of ``docs`` (doc_id, text).
 
     Texts are near duplicates when the banded alignment of their five-word
     shingles keeps SIMILARITY of them; groups are joined by such links.  The
     document with the least doc_id of a group names it and stays.  A-Z count
     as lower case.  Texts without words, NULL among them, are one group.
     Repeated rows count in ``group_size`` and share one verdict; a NULL doc_id
-    is above all others.
+    is above all others.  If texts of a group share the least doc_id, that with
+    the least ``text_id``, the MD5 digest of the text, stays.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     text = normalized(F.col("text"))
     keyed = docs.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("text_id"), text.alias("text"))
     sketched = staged(keyed.mapInArrow(_sketch, f"doc_id {doc_type}, text_id binary, sketches array<long>"), "sketches")
-    rows = sketched.select("doc_id", F.when(F.size("sketches") > 0, F.col("text_id"))
-                           .otherwise(F.lit(b"")).alias("text_id"))
+    rows = sketched.select("doc_id", F.col("text_id").alias("digest"),
+                           F.when(F.size("sketches") > 0, F.col("text_id")).otherwise(F.lit(b"")).alias("text_id"))
     # One row stands for all copies of a text, so copies crowd no bucket.
     first = staged(sketched.where(F.size("sketches") > 0).groupBy("text_id")
                    .agg(F.min("doc_id").alias("first_id"), F.any_value("sketches").alias("sketches")), "distinct-texts")
     links = near_links(first, keyed)
     groups = connected_components(links).select(F.col("id").alias("text_id"), "component")
     rows = staged(rows.join(groups, "text_id", "left")
-                  .select("doc_id", F.coalesce("component", "text_id").alias("component")), "grouped")
-    sizes = staged(rows.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")),
-                   "groups")
-    return rows.join(sizes, "component").select("doc_id", "group_id", "group_size",
-                                                F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
+                  .select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest").alias("row"),
+                          F.coalesce("component", "text_id").alias("component")), "grouped")
+    sizes = staged(rows.groupBy("component").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("group_size")), "groups")
+    return rows.join(sizes, "component").select("row.doc_id", F.col("first.doc_id").alias("group_id"), "group_size",
+                                                (F.col("row") == F.col("first")).alias("kept"), F.col("row.digest").alias("text_id"))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

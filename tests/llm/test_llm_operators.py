@@ -131,6 +131,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(row.kept == (row.group_id == i) and row.group_size == group.count(row.group_id) for i, row in rows.items())
 
 
+def test_a_shared_passage_brings_no_texts_together(spark):
+    """Texts that share half their words have no rare shingle in common; those that share nearly all do."""
+    common = words(200, 999, 100_000)
+    texts = [common + words(200, 2000 + i, 100_000) for i in range(60)] + [common[:150] + words(10, 3000 + i, 100_000) for i in range(2)]
+    rows = spark.createDataFrame([(i, " ".join(text), len(text) - 4) for i, text in enumerate(texts)], "number long, text string, size long")
+    found = order_minhash.rare_shingles(rows.select("number", "text"), rows.select("number", "size")).toPandas()
+    assert set(found["number"]) == {60, 61}
+    assert found.groupby("shingle")["number"].nunique().max() == 2
+
+
 def test_alignment_needs_order():
     a = order_minhash.mixed(np.arange(1, 201, dtype=np.uint64))
     assert order_minhash.similarity(a, a) == 1.0
