@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewhouse.llm.common import only, table
-from reviewhouse.llm.exact_dedup import exact_copies
+from reviewhouse.llm.common import one_each, only, table
+from reviewhouse.llm.exact_dedup import exact_copies, normalized
 from reviewhouse.llm.mixing import mixed
 from reviewhouse.llm.order_minhash import near_duplicates
 from reviewhouse.llm.packing import packed
@@ -20,18 +21,20 @@ from reviewhouse.session import staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that resemble those labelled good."""
+    """Documents that resemble those labelled good.  Rows with the same doc_id stay if one of them does."""
     return only(docs, resampled(docs, table(spark, sf_dir, "labels")).where("kept"))
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return only(docs, exact_copies(docs).where("kept"))
+    """One row of each group of equal texts, also where rows or ids repeat or are NULL."""
+    kept = exact_copies(docs).where("kept").select("doc_id", "text_sha256")
+    return one_each(docs, kept, F.sha2(normalized(F.col("text")), 256))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of nearly equal texts."""
-    return only(docs, near_duplicates(docs).where("kept"))
+    """One row of each group of nearly equal texts, also where rows or ids repeat or are NULL."""
+    kept = near_duplicates(docs).where("kept").select("doc_id", "text_id")
+    return one_each(docs, kept, F.unhex(F.md5(normalized(F.col("text")).cast("binary"))))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
