@@ -4,7 +4,8 @@ Each language has a Kneser-Ney model of order 4, interpolated down to single
 characters (Chen and Goodman, 1999).  A text's language is the one whose model
 needs the fewest bits per character.
 
-Characters are reduced to 16 bits, so a run of four is one 64-bit key.  The
+Letters seen in training are numbered with 16 bits, so a run of four is one
+64-bit key.  The
 keys of all languages share one sorted array per order with a column of
 log-probabilities per language, and one search finds them all.
 """
@@ -34,11 +35,28 @@ ACCEPTED = 0.995
 CONFIDENT_LETTERS = 20
 UNDETERMINED = "und"
 BLANK = np.uint64(32)
+#: The number of the first letter, and that of all letters not seen in training.
+FIRST_LETTER, UNSEEN = 33, 0xFFFF
+#: How many more rows than needed pass the threshold that comes before ranking teachers.
+MARGIN = 2
 
 
-def letter_table() -> np.ndarray:
-    """For each code point, whether it is a letter."""
-    return np.fromiter((chr(point).isalpha() for point in range(0x110000)), bool, 0x110000)
+def letter_table(seen: np.ndarray) -> np.ndarray:
+    """For each code point its number as a letter, or 0.  Letters outside ``seen`` share one."""
+    table = np.fromiter((chr(point).isalpha() for point in range(0x110000)), np.int64, 0x110000) * UNSEEN
+    seen = seen[table[seen] > 0][:UNSEEN - FIRST_LETTER]
+    table[seen] = np.arange(FIRST_LETTER, FIRST_LETTER + len(seen))
+    return table
+
+
+def code_points(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(utf8(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+
+
+def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, 0):
+        found = np.unique(code_points(pc.utf8_lower(pc.fill_null(batch.column(0), ""))))
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], ["point"])
 
 
 def runs(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,16 +67,16 @@ def runs(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     so is what comes before a text.
     """
     texts = pc.utf8_lower(pc.fill_null(texts, ""))
-    points = np.frombuffer(utf8(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    numbers = letters[code_points(texts)]
     bounds = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)])
-    letter = letters[points]
+    letter = numbers > 0
     kept = letter.copy()
     kept[1:] |= letter[:-1]
     starts = bounds[:-1][np.diff(bounds) > 0]
     kept[starts] = letter[starts]
     place = np.concatenate([[0], np.cumsum(kept)])
     ends, counts = place[bounds], np.diff(np.concatenate([[0], np.cumsum(letter)])[bounds])
-    codes = np.where(letter[kept], points[kept] & 0xFFFF, 32).astype(np.uint64)
+    codes = np.where(letter[kept], numbers[kept], 32).astype(np.uint64)
     keys = codes.copy()
     since = np.arange(len(codes)) - np.repeat(ends[:-1], np.diff(ends))
     for back in range(1, ORDER):
@@ -128,22 +146,26 @@ def fitted(counts: pd.DataFrame, languages: list[str]) -> Level:
     return level
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    letters = letter_table()
-    for batch in portions(batches, 1):
-        keys, ends, _ = runs(batch.column(1), letters)
-        frame = pd.DataFrame({"lang": np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(ends)),
-                              "run": keys.view(np.int64)})
-        yield pa.RecordBatch.from_pandas(frame.groupby(["lang", "run"], as_index=False).size()
-                                         .rename(columns={"size": "n"}), preserve_index=False)
+def run_counts(taught: DataFrame, seen: np.ndarray) -> DataFrame:
+    """(lang, run, n) of all runs in ``taught`` (lang, text)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = letter_table(seen)
+        for batch in portions(batches, 1):
+            keys, ends, _ = runs(batch.column(1), letters)
+            frame = pd.DataFrame({"lang": np.repeat(batch.column(0).to_numpy(zero_copy_only=False), np.diff(ends)),
+                                  "run": keys.view(np.int64)})
+            yield pa.RecordBatch.from_pandas(frame.groupby(["lang", "run"], as_index=False).size()
+                                             .rename(columns={"size": "n"}), preserve_index=False)
+
+    return taught.mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def scored(docs: DataFrame, model: Level, languages: list[str]) -> DataFrame:
+def scored(docs: DataFrame, model: Level, languages: list[str], seen: np.ndarray) -> DataFrame:
     """(doc_id, lang_pred, score, letters, entropy) of each document."""
     names = np.array([*languages, UNDETERMINED], object)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters = letter_table()
+        letters = letter_table(seen)
         for batch in portions(batches, 1, 2 << 20):
             keys, ends, counts = runs(batch.column(1), letters)
             sums = np.zeros((len(keys) + 1, len(names) - 1))
@@ -174,21 +196,26 @@ def identified(docs: DataFrame, learn: Column) -> DataFrame:
     """
     order = F.xxhash64("doc_id")
     first = Window.partitionBy("lang").orderBy(order, "doc_id")
-    chosen = staged(docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang")
+    known = docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "lang")
+    # The hash is even over all 64-bit numbers, so this leaves about MARGIN times as many rows as are ranked.
+    limits = known.groupBy("lang").agg((F.lit(MARGIN * DOCUMENTS_PER_LANGUAGE) / F.count(F.lit(1))).alias("share"))
+    early = order / F.lit(2.0 ** 64) + 0.5 <= F.col("share")
+    chosen = staged(known.join(limits, "lang").where(early)
                     .withColumn("place", F.row_number().over(first)).where(F.col("place") <= DOCUMENTS_PER_LANGUAGE)
                     .select(F.col("doc_id").alias("known_id"), F.col("lang").alias("known"),
                             (F.col("place") % 5 == 0).alias("held_out")), "teachers")
     taught = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("known_id"))
-    counts = (taught.where(~F.col("held_out")).select("known", "text")
-              .mapInArrow(_count, "lang string, run long, n long")
-              .groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas())
+    learnt = taught.where(~F.col("held_out"))
+    # At most as many rows as there are characters.
+    seen = learnt.select("text").mapInArrow(_points, "point long").distinct().orderBy("point").toPandas()["point"].to_numpy(np.int64)
+    counts = run_counts(learnt.select("known", "text"), seen).toPandas()
     languages = sorted(counts["lang"].unique())
     if not languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(False).alias("accepted"))
     model = fitted(counts, languages)
     # Short texts stray further from their language's mean, by the root of their length.
-    own = (scored(taught.where("held_out").select("doc_id", "text"), model, languages)
+    own = (scored(taught.where("held_out").select("doc_id", "text"), model, languages, seen)
            .where("letters > 0").select("lang_pred", "entropy", "letters").toPandas())
     bars = []
     for language, group in own.groupby("lang_pred"):
@@ -197,7 +224,7 @@ def identified(docs: DataFrame, learn: Column) -> DataFrame:
         bars.append((language, mean, float(np.quantile(stray, ACCEPTED))))
     bars = docs.sparkSession.createDataFrame(bars, "lang string, mean double, stray double")
     fits = (F.col("entropy") - F.col("mean")) * F.sqrt("letters") <= F.col("stray")
-    return (scored(docs, model, languages).join(F.broadcast(bars), F.col("lang_pred") == F.col("lang"), "left")
+    return (scored(docs, model, languages, seen).join(F.broadcast(bars), F.col("lang_pred") == F.col("lang"), "left")
             .select("doc_id", "lang_pred", "score", F.coalesce(fits, F.lit(False)).alias("accepted")))
 
 

@@ -1,9 +1,10 @@
 """URL filters: rules for hosts and paths, and long lists of single URLs.
 
-A list may have billions of URLs, too many to send to every task.  A blocked
-Bloom filter of a fixed greatest size can be sent: each URL sets a few bits of
-one 64-bit block.  Pages that it lets pass are clean for certain, and only the
-rest meet the list itself in an exact join.
+A list may have billions of URLs.  A blocked Bloom filter takes under two bytes
+for each: a URL sets a few bits of one 64-bit block.  A small filter is sent to
+every task, and a larger one is dealt to them by block.  Pages that fit no
+listed URL there are clean for certain, and only the rest meet the list itself
+in an exact join.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from reviewhouse.session import staged
 
 #: Bits that a URL sets in its block, and URLs for each block that a filter is made for.
 BITS, URLS_PER_BLOCK = 4, 5
-#: Blocks of a filter at most: 2 MB.  Longer lists get more false positives, which the join removes.
-MAX_BLOCKS = 1 << 17
+#: Blocks of a filter that is sent to every task, at most: 2 MB.
+SENT_BLOCKS = 1 << 17
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -58,6 +59,11 @@ def _bits(key: Column) -> Column:
     return bits
 
 
+def filter_blocks(urls: int) -> int:
+    """Blocks for so many URLs: a power of two that gives each block URLS_PER_BLOCK of them at most."""
+    return 1 << (urls // URLS_PER_BLOCK).bit_length()
+
+
 def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
     """(block, bits) of the distinct strings in ``keys`` (key)."""
     return (keys.groupBy(F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))
@@ -65,7 +71,7 @@ def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
 
 
 def judged(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str, str]],
-           max_blocks: int = MAX_BLOCKS) -> DataFrame:
+           sent_blocks: int = SENT_BLOCKS) -> DataFrame:
     """(page_id, host, path, rule, verdict, listed) for every row of ``pages`` (page_id, url).
 
     The longest fitting rule decides.  Without one, a page is blocked if its
@@ -75,16 +81,18 @@ def judged(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str, str]
     """
     key = canonical(F.col("url"))
     keys = staged(listed.where(host(F.col("url")) != "").select(key.alias("key")).distinct(), "listed-urls")
-    blocks = min(max_blocks, 1 << (keys.count() // URLS_PER_BLOCK).bit_length())
+    blocks = filter_blocks(keys.count())
     sieve = bloom_filter(keys, blocks)
+    if blocks <= sent_blocks:
+        sieve = F.broadcast(sieve)
     urls = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), key.alias("url_key"))
     urls = urls.withColumn("found", first_rule(rules, F.col("host"), F.col("path")))
-    # At most max_blocks rows of two numbers.
-    sifted = (urls.withColumn("url_block", F.pmod(F.xxhash64("url_key"), F.lit(blocks)))
-              .join(F.broadcast(sieve), F.col("url_block") == F.col("block"), "left"))
-    possible = F.coalesce(F.col("bits").bitwiseAND(_bits(F.col("url_key"))) == _bits(F.col("url_key")), F.lit(False)) & (F.col("host") != "")
+    sifted = (urls.where("host != ''").withColumn("url_block", F.pmod(F.xxhash64("url_key"), F.lit(blocks)))
+              .join(sieve, F.col("url_block") == F.col("block"), "left"))
+    possible = F.coalesce(F.col("bits").bitwiseAND(_bits(F.col("url_key"))) == _bits(F.col("url_key")), F.lit(False))
     columns = ["page_id", "host", "path", "found"]
-    clean = sifted.where(~possible).select(*columns, F.lit(False).alias("listed"))
+    clean = (sifted.where(~possible).select(*columns).unionByName(urls.where("host = ''").select(*columns))
+             .withColumn("listed", F.lit(False)))
     checked = (sifted.where(possible).join(keys, F.col("url_key") == F.col("key"), "left")
                .select(*columns, F.col("key").isNotNull().alias("listed")))
     return clean.unionByName(checked).select(

@@ -268,15 +268,26 @@ def test_language_models(spark, odd, empty):
     assert {r.lang_pred for r in language_id.identified(odd, learn=F.lit(False)).collect()} == {"und"}
 
 
+def test_letters_above_16_bits_stay_apart(spark, monkeypatch):
+    """Deseret letters lie 65,536 above Cyrillic ones.  Also with more teachers than are needed."""
+    monkeypatch.setattr(language_id, "DOCUMENTS_PER_LANGUAGE", 40)
+    alphabets = {"ru": "абвгдежз", "deseret": "".join(chr(ord(c) + 0x10000) for c in "абвгдежз")}
+    rows = [(i, " ".join("".join(random.Random(i * 99 + k).choices(alphabets[lang], k=4)) for k in range(20)), lang, "a")
+            for i, lang in enumerate(["ru", "deseret"] * 150)]
+    found = by_id(language_id.identified(documents(spark, rows), learn=F.col("doc_id") < 250))
+    assert all(found[i].lang_pred == rows[i][2] for i in range(300))
+
+
 def test_language_probabilities_sum_to_one():
     """The interpolated probabilities of all characters after a context, seen or not."""
     import pandas as pd
     import pyarrow as pa
-    keys, _, _ = language_id.runs(pa.array(["abac abba cab", "bbb"]), language_id.letter_table())
+    letters = language_id.letter_table(np.array([ord(c) for c in "abc"]))
+    keys, _, _ = language_id.runs(pa.array(["abac abba cab", "bbb"]), letters)
     run, n = np.unique(keys, return_counts=True)
     model = language_id.fitted(pd.DataFrame({"lang": "x", "run": run.view(np.int64), "n": n}), ["x"])
     for context in ("  a", "aba", "zzz"):
-        start = np.uint64(sum(ord(c) << 16 * (3 - k) for k, c in enumerate(context)))
+        start = np.uint64(sum(int(letters[ord(c)] or 32) << 16 * (3 - k) for k, c in enumerate(context)))
         assert np.exp(model(start + np.arange(1 << 16, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -307,6 +318,18 @@ def test_url_filter(spark):
                         4: (None, "block"), 5: (None, "block"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: (None, "allow")}
 
 
+def test_bloom_filter_passes_few_others(spark):
+    """At any length of the list, as its blocks grow with it."""
+    listed = spark.range(40_000).select(F.concat(F.lit("bad.com/"), "id").alias("key"))
+    others = spark.range(40_000).select(F.concat(F.lit("good.com/"), "id").alias("key"))
+    for count in (40_000, 20_500):
+        blocks = url_filter.filter_blocks(count)
+        sieve = url_filter.bloom_filter(listed.limit(count), blocks)
+        bits = url_filter._bits(F.col("key"))
+        met = others.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).join(sieve, "block")
+        assert met.where(F.col("bits").bitwiseAND(bits) == bits).count() < 0.02 * 40_000
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     folder = os.environ["TOKENIZER_DIR"]
