@@ -200,7 +200,8 @@ def identified(docs: DataFrame, learn: Column) -> DataFrame:
     # The hash is even over all 64-bit numbers, so this leaves about MARGIN times as many rows as are ranked.
     limits = known.groupBy("lang").agg((F.lit(MARGIN * DOCUMENTS_PER_LANGUAGE) / F.count(F.lit(1))).alias("share"))
     early = order / F.lit(2.0 ** 64) + 0.5 <= F.col("share")
-    chosen = staged(known.join(limits, "lang").where(early)
+    # One row for each language; the model has a column for each anyway.
+    chosen = staged(known.join(F.broadcast(limits), "lang").where(early)
                     .withColumn("place", F.row_number().over(first)).where(F.col("place") <= DOCUMENTS_PER_LANGUAGE)
                     .select(F.col("doc_id").alias("known_id"), F.col("lang").alias("known"),
                             (F.col("place") % 5 == 0).alias("held_out")), "teachers")
