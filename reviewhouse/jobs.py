@@ -112,6 +112,12 @@ def fact_business_no_fanout(spark, source_dir):
     return facts.fact_business_no_fanout(wh.dim_rating(), wh.dim_tip(), wh.dim_review(), wh.dim_checkin())
 
 
+def fact_review(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return facts.fact_review(wh.dim_review(), wh.dim_rating(), wh.dim_category(), wh.dim_location(), wh.dim_user(),
+                             wh.dim_elite(), wh.dim_temps())
+
+
 # Reports
 
 def reviews_per_category(spark, source_dir):
@@ -222,6 +228,15 @@ def business_monthly_rating(spark, source_dir):
 
 # Histories
 
+def category_monthly_trend(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return analytics.category_monthly_trend(wh.category_tokens_trimmed(), wh.current_reviews())
+
+
+def also_reviewed_businesses(spark, source_dir):
+    return analytics.also_reviewed_businesses(_wh(spark, source_dir).current_reviews())
+
+
 def review_version_history(spark, source_dir):
     return histories.review_version_history(SourceSet(spark, source_dir).review)
 

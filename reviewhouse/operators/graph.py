@@ -29,13 +29,16 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component): each node labelled with the least node id joined to it.
 
-    Min-label propagation: every round each node takes the least label among
+    Min-label propagation: nodes begin with the least id among themselves and
+    their neighbours.  Every round each node takes the least label among
     itself and its neighbours, and then jumps to its label's label
     (shortcutting), which shortens long paths quickly.  Stops when a round
     changes nothing.
     """
     links = undirected_simple(edges).persist()
-    labels = staged(nodes_of(edges.select("src", "dst")).select("id", F.col("id").alias("label")), "labels")
+    both = edges.select("src", "dst").union(edges.select("dst", "src"))
+    labels = staged(both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("near"))
+                    .select("id", F.least("id", "near").alias("label")), "labels")
     while True:
         offered = links.join(labels, links.src == labels.id).select(F.col("dst").alias("id"), "label")
         own = labels.select("id", "label", F.col("label").alias("old"))
@@ -126,22 +129,6 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     return out
 
 
-def common_neighbour_counts(edges: DataFrame) -> DataFrame:
-    """(src, dst, common) for node pairs at distance exactly two.
-
-    Pairs meet through their shared neighbour by a join, and the counts are
-    combined by a partial aggregate; adaptive execution splits the join
-    partitions of very high-degree neighbours."""
-    links = undirected_simple(edges).persist()
-    left = links.select(F.col("src").alias("u"), F.col("dst").alias("w"))
-    right = links.select(F.col("src").alias("w2"), F.col("dst").alias("v"))
-    paths = left.join(right, left.w == right.w2).where(F.col("u") != F.col("v"))
-    counts = paths.groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))
-    adjacent = links.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    return counts.join(adjacent, ["u", "v"], "left_anti").select(
-        F.col("u").alias("src"), F.col("v").alias("dst"), "common")
-
-
 def label_propagation(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     """(id, community): label propagation on the undirected graph.
 

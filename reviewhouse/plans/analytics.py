@@ -27,6 +27,7 @@ from reviewhouse.functions.time import (
     utc_month_start, utc_year,
 )
 from reviewhouse.operators.dedup import first_row_per_key
+from reviewhouse.operators.overlap import most_shared
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.cleaning import CATEGORY_TOKENS_TRIMMED_SQL, LATEST_REVIEW_VERSIONS_SQL
 from reviewhouse.schemas import WEEKDAYS
@@ -552,3 +553,51 @@ SELECT business_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) A
        count(stars) AS rated, avg(stars) AS average_stars
 FROM current_reviews WHERE date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def category_monthly_trend(tokens: DataFrame, current: DataFrame) -> DataFrame:
+    """Per (trimmed category, UTC month): reviews and mean stars, and their
+    change against the same month a year earlier, NULL where that has no row.
+
+    Reviews are added up per business and month before they meet categories."""
+    month = utc_month_start(F.col("date")).alias("month")
+    per_business = _review_totals(current.where(F.col("date").isNotNull()), ["business_id", month])
+    totals = per_business.join(tokens, "business_id").groupBy("category_name", "month").agg(
+        F.sum("n").alias("reviews"), _mean(F.sum("stars_sum"), F.sum("rated")).alias("average_stars"))
+    number = F.year("month") * 12 + F.month("month")
+    year_before = Window.partitionBy("category_name").orderBy(number).rangeBetween(-12, -12)
+    change = lambda c: (F.col(c) - F.first(c).over(year_before)).alias(c.replace("average_", "") + "_change")
+    return totals.select("category_name", "month", "reviews", "average_stars", change("reviews"), change("average_stars"))
+
+
+CATEGORY_MONTHLY_TREND_SQL = f"""
+WITH {_CURRENT}, {_TOKENS},
+t AS (SELECT category_name, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS reviews, avg(stars) AS average_stars
+      FROM current_reviews JOIN tokens USING (business_id) WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT t.category_name, t.month, t.reviews, t.average_stars, t.reviews - p.reviews AS reviews_change,
+       t.average_stars - p.average_stars AS stars_change
+FROM t LEFT JOIN t p ON p.category_name = t.category_name AND p.month = CAST(t.month - INTERVAL 1 YEAR AS DATE)
+"""
+
+
+def also_reviewed_businesses(current: DataFrame, k: int = 5) -> DataFrame:
+    """For each business the ``k`` others that most of its reviewers also
+    reviewed, ties by id, with their share of its reviewers."""
+    pairs = current.select("business_id", "user_id").distinct()
+    reviewers = pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    top = most_shared(pairs.toDF("item", "set_id"), k)
+    return top.join(reviewers, F.col("item") == F.col("business_id")).select(
+        "business_id", F.col("rank").cast("int").alias("rank"), F.col("other").alias("other_business_id"),
+        F.col("shared").alias("shared_reviewers"), (F.col("shared") / F.col("reviewers")).alias("share"))
+
+
+ALSO_REVIEWED_BUSINESSES_SQL = f"""
+WITH {_CURRENT},
+m AS (SELECT DISTINCT business_id, user_id FROM current_reviews),
+n AS (SELECT business_id, count(*) AS reviewers FROM m GROUP BY 1),
+p AS (SELECT a.business_id, b.business_id AS other_business_id, count(*) AS shared_reviewers
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY shared_reviewers DESC, other_business_id) AS rank FROM p)
+SELECT business_id, CAST(rank AS INTEGER) AS rank, other_business_id, shared_reviewers, shared_reviewers / reviewers AS share
+FROM r JOIN n USING (business_id) WHERE rank <= 5
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.operators import graph as G
-from reviewhouse.operators.topk import top_k_per_group
+from reviewhouse.operators.overlap import most_shared
 from reviewhouse.plans.dimensions import DIM_USER_SQL
+from reviewhouse.session import staged
 
 
 def _edges(friend: DataFrame) -> DataFrame:
@@ -48,10 +49,10 @@ SELECT user_id, degree, coalesce(triangles, 0) AS triangles FROM deg LEFT JOIN t
 
 def friend_recommendations(friend: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` non-adjacent people per user, ranked by mutual friends."""
-    counts = G.common_neighbour_counts(_edges(friend))
-    ranked = top_k_per_group(counts, ["src"], [F.desc("common"), F.asc("dst")], k)
-    return ranked.select(F.col("src").alias("user_id"), F.col("rank").cast("int").alias("rank"),
-                         F.col("dst").alias("candidate_id"), F.col("common").cast("long").alias("mutual_friends"))
+    links = staged(G.undirected_simple(_edges(friend)), "links")
+    top = most_shared(links.toDF("item", "set_id"), k, barred=links.toDF("item", "other"))
+    return top.select(F.col("item").alias("user_id"), F.col("rank").cast("int").alias("rank"),
+                      F.col("other").alias("candidate_id"), F.col("shared").alias("mutual_friends"))
 
 
 FRIEND_RECOMMENDATIONS_SQL = """

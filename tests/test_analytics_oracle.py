@@ -4,7 +4,7 @@ tables and on the copy with NULLs, repeated rows and repeated keys."""
 import pytest
 
 from reviewhouse import jobs
-from reviewhouse.plans import analytics, histories, quality, reports
+from reviewhouse.plans import analytics, facts, histories, quality, reports
 
 from oracle import assert_same
 
@@ -26,6 +26,9 @@ CASES = {
     "rating_drift": analytics.RATING_DRIFT_SQL,
     "geo_grid_density": analytics.GEO_GRID_DENSITY_SQL,
     "business_monthly_rating": analytics.BUSINESS_MONTHLY_RATING_SQL,
+    "category_monthly_trend": analytics.CATEGORY_MONTHLY_TREND_SQL,
+    "also_reviewed_businesses": analytics.ALSO_REVIEWED_BUSINESSES_SQL,
+    "fact_review": facts.FACT_REVIEW_SQL,
     "review_version_history": histories.REVIEW_VERSION_HISTORY_SQL,
     "friend_led_reviews": histories.FRIEND_LED_REVIEWS_SQL,
     "user_elite_transitions": histories.USER_ELITE_TRANSITIONS_SQL,
