@@ -186,7 +186,7 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     do, so the groups are those that all pairs with a common sketch give.
     """
     entries = distinct.select("text_id", F.explode("sketches").alias("bucket"))
-    shared = staged(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1"), "shared-buckets")
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1")
     entries = staged(entries.join(shared, "bucket"), "entries")
     weights = staged(entries.groupBy("text_id").agg(F.sum("mates").alias("weight")), "weights")
     entries = everywhere = entries.select("text_id", "bucket").join(weights, "text_id")
@@ -203,8 +203,8 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
                                       .where(F.col("similarity") >= SIMILARITY).select("leader", "member"), name)
     links = compared = None
     while True:
-        leaders = staged(entries.groupBy("bucket").agg(F.max(F.struct("weight", "text_id")).alias("top"), F.count(F.lit(1)).alias("n"))
-                         .where("n > 1").select("bucket", F.col("top.text_id").alias("leader")), "leaders")
+        leaders = (entries.groupBy("bucket").agg(F.max(F.struct("weight", "text_id")).alias("top"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").select("bucket", F.col("top.text_id").alias("leader")))
         led = staged(entries.join(leaders, "bucket").where("text_id != leader")
                      .select("bucket", "leader", F.col("text_id").alias("member"), "weight"), "led")
         if links is not None and led.isEmpty():
@@ -221,7 +221,7 @@ def near_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         fruitful = led.join(found, ["leader", "member"]).select("bucket").distinct()
         entries = (led.join(found, ["leader", "member"], "left_anti").join(fruitful, "bucket", "left_semi")
                    .select("bucket", F.col("member").alias("text_id"), "weight"))
-    across = staged(_across(everywhere, connected_components(links.toDF("src", "dst")), marked, texts), "across-groups")
+    across = _across(everywhere, connected_components(links.toDF("src", "dst")), marked, texts)
     return links.unionByName(near(across.join(compared, ["leader", "member"], "left_anti"), "late-links")).toDF("src", "dst")
 
 
