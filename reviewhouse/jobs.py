@@ -381,6 +381,14 @@ def warehouse_build(spark, source_dir, warehouse_root: str | None = None):
     return warehouse.build_warehouse(SourceSet(spark, source_dir), ParquetWarehouse(spark, root)).row_counts
 
 
+def warehouse_reference_check(spark, source_dir, warehouse_root: str | None = None):
+    """Build the warehouse as ``warehouse_build`` does, and count the ids in its
+    stored tables that the table they refer to lacks or has several times."""
+    stored = ParquetWarehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    warehouse.build_warehouse(SourceSet(spark, source_dir), stored)
+    return quality.reference_check({name: stored.read(name) for name in warehouse.WAREHOUSE_TABLES})
+
+
 # Models
 
 def review_star_classifier(spark, source_dir):

@@ -280,3 +280,39 @@ def type_check(tables: dict[str, DataFrame]) -> DataFrame:
                   for column, kind in kinds.items()]
         reports.append(table.agg(F.array(*counts).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
     return reduce(DataFrame.unionByName, reports)
+
+
+#: (table, column, referenced table, referenced column) of the stored warehouse.
+REFERENCES = [
+    ("fact_business", "id_rating", "dim_rating", "rating_id"),
+    ("fact_business", "id_category", "dim_category", "category_id"),
+    ("fact_business", "location_id", "dim_location", "location_id"),
+    ("fact_business", "hours_id", "dim_hours", "hours_id"),
+    ("fact_business", "business_id_checkin", "dim_checkin", "business_id"),
+    ("fact_business", "a_date", "dim_temps", "a_date"),
+    *[(name, "business_id", "dim_location", "business_id") for name in ("dim_review", "dim_tip", "dim_checkin")],
+    *[(name, "user_id", "dim_user", "user_id") for name in ("dim_review", "dim_tip", "dim_friend", "dim_elite", "fact_user")],
+    ("dim_friend", "friend_id", "dim_user", "user_id"),
+]
+
+
+def reference_check(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, referenced_table, filled, missing, ambiguous)
+    for every reference between ``tables``: how many values it has, how many of
+    those the referenced table lacks, and how many it has in several rows.
+
+    Both sides are counted per value before they meet, so an id that many rows
+    name is one row of the join."""
+    def per_value(table: str, column: str, count: str) -> DataFrame:
+        value = F.col(column).cast("date") if column == "a_date" else F.col(column)
+        return tables[table].select(value.alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count(F.lit(1)).alias(count))
+
+    def rows(condition: Column | None = None) -> Column:
+        return F.coalesce(F.sum("uses" if condition is None else F.when(condition, F.col("uses"))), F.lit(0)).cast("long")
+
+    return reduce(DataFrame.unionByName, [
+        per_value(table, column, "uses").join(per_value(referenced, key, "found"), "value", "left")
+        .agg(rows().alias("filled"), rows(F.col("found").isNull()).alias("missing"), rows(F.col("found") > 1).alias("ambiguous"))
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(referenced).alias("referenced_table"),
+                "filled", "missing", "ambiguous")
+        for table, column, referenced, key in REFERENCES])

@@ -1,4 +1,4 @@
-"""Jobs over time, and the type check, on small rows made up for the tests."""
+"""Jobs over time, and the checks of types and references, on small rows made up for the tests."""
 
 import datetime as dt
 import math
@@ -59,3 +59,22 @@ def test_misfits_are_counted_by_type(spark):
     found = {r.column_name: (r.table_name, r.warehouse_type, r.filled, r.misfits) for r in quality.type_check({"t": table, "u": table.limit(0)}).collect()
              if r.table_name == "t"}
     assert found == {"stars": ("t", "NUMBER(19,4)", 6, 4), "text": ("t", "VARCHAR2(4000)", 6, 2), "day": ("t", "DATE", 0, 0), "n": ("t", "NUMBER(19)", 7, 0)}
+
+
+def test_missing_and_repeated_references(spark):
+    ids = lambda column, values: spark.createDataFrame([(value,) for value in values], f"{column} string")
+    keyed = {name: ids("user_id", []).withColumn("business_id", F.col("user_id")) for name in ("dim_review", "dim_tip", "dim_checkin", "dim_elite", "fact_user")}
+    fact = spark.createDataFrame([(1, 1, 1, None, "x", dt.date(2021, 3, 1)), (1, 2, 9, None, "X", dt.date(2021, 3, 2))],
+                                 "id_rating long, id_category long, location_id long, hours_id long, business_id_checkin string, a_date date")
+    tables = keyed | {
+        "fact_business": fact, "dim_checkin": ids("business_id", ["x", None]), "dim_user": ids("user_id", ["a", "b", "b", None]),
+        "dim_friend": spark.createDataFrame([("a", "b"), ("a", "z"), ("c", None), ("a", "b")], "user_id string, friend_id string"),
+        "dim_rating": spark.range(3).toDF("rating_id"), "dim_category": spark.range(3).toDF("category_id"), "dim_hours": spark.range(3).toDF("hours_id"),
+        "dim_location": spark.createDataFrame([(1, "x"), (2, "x")], "location_id long, business_id string"),
+        "dim_temps": ids("a_date", ["2021-03-01", "2021-03-01"])}
+    found = {(r.table_name, r.column_name): (r.filled, r.missing, r.ambiguous) for r in quality.reference_check(tables).collect()}
+    assert len(found) == len(quality.REFERENCES) == 15
+    assert {key: counts for key, counts in found.items() if counts != (0, 0, 0)} == {
+        ("fact_business", "id_rating"): (2, 0, 0), ("fact_business", "id_category"): (2, 0, 0), ("fact_business", "location_id"): (2, 1, 0),
+        ("fact_business", "business_id_checkin"): (2, 1, 0), ("fact_business", "a_date"): (2, 1, 1), ("dim_checkin", "business_id"): (1, 0, 1),
+        ("dim_friend", "user_id"): (4, 1, 0), ("dim_friend", "friend_id"): (3, 1, 2)}

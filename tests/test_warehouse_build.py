@@ -45,3 +45,13 @@ def test_reports_from_views_equal_report_jobs(spark, sf001):
     run = build_warehouse(SourceSet(spark, sf001), ParquetWarehouse(spark, tempfile.mkdtemp(prefix="wh-")))
     assert run.reviews_by_date.collect() == jobs.reviews_by_date(spark, sf001).collect()
     assert run.reviews_per_category.collect() == jobs.reviews_per_category(spark, sf001).collect()
+
+
+def test_surrogate_references_are_whole(spark, sf001):
+    rows = {(r.table_name, r.column_name): r for r in jobs.warehouse_reference_check(spark, sf001).collect()}
+    for column in ("id_rating", "id_category", "location_id", "hours_id"):
+        row = rows["fact_business", column]
+        assert row.filled > 0 and (row.missing, row.ambiguous) == (0, 0), row
+    users = jobs.dim_user(spark, sf001)
+    strangers = jobs.dim_review(spark, sf001).join(users, "user_id", "left_anti").count()
+    assert rows["dim_review", "user_id"].missing == strangers > 0
