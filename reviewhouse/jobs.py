@@ -241,6 +241,11 @@ def review_version_history(spark, source_dir):
     return histories.review_version_history(SourceSet(spark, source_dir).review)
 
 
+def review_context_as_posted(spark, source_dir):
+    src = SourceSet(spark, source_dir)
+    return histories.review_context_as_posted(src.review, src.checkin)
+
+
 def friend_led_reviews(spark, source_dir):
     wh = _wh(spark, source_dir)
     return histories.friend_led_reviews(wh.dim_review(), wh.dim_friend())

@@ -1,5 +1,6 @@
-"""What happened over time: versions of reviews, friends who came first, elite
-runs, gapless monthly activity, and visits against opening hours.
+"""What happened over time: versions of reviews, what was known when a review was
+posted, friends who came first, elite runs, gapless monthly activity, and visits
+against opening hours.
 
 Reviews are reduced to one row per user, business, month or year before they
 meet anything else.  Windows run over groups that stay small as the data grows:
@@ -54,6 +55,64 @@ WINDOW w AS (PARTITION BY review_id ORDER BY date NULLS FIRST)
 """
 
 
+def totals_before(events: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """``events`` with the sum of each measure over the strictly earlier events of the same ``key``, as ``before_<measure>``.
+
+    Whole days are added up first and each day then runs on its own, so a key with a large share of all events is
+    spread over as many tasks as it has days.  Events without a key are left out.
+    """
+    events = events.where(F.col(key).isNotNull()).withColumn("day", utc_date(F.col("at")))
+    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy(key, "day").agg(*[F.sum(name).alias(name) for name in measures]).select(
+        key, "day", *[F.sum(name).over(earlier_days).alias(f"days_{name}") for name in measures])
+    earlier = Window.partitionBy(key, "day").orderBy(F.unix_micros("at")).rangeBetween(Window.unboundedPreceding, -1)
+    before = {f"before_{name}": F.coalesce(f"days_{name}", F.lit(0)) + F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in measures}
+    return events.join(days, [key, "day"]).withColumns(before)
+
+
+def review_context_as_posted(review: DataFrame, checkin: DataFrame) -> DataFrame:
+    """Each review as first posted, with what was known of its business and author just before.
+
+    A version counts from its date until the next one replaces it, so it adds to the totals at its start and takes
+    itself off at its end.  Nothing dated later changes a row.  Versions without date take no part, nor do reviews
+    that name no business or no user.
+    """
+    versions = review_version_history(review.where("date IS NOT NULL"))
+    starts = F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("reviews"), (F.col("version") == 1).alias("posting"))
+    ends = F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("reviews"), F.lit(False).alias("posting"))
+    changes = (versions.select("review_id", "business_id", "user_id", "stars", F.inline(F.array(starts, ends))).where("at IS NOT NULL")
+               .withColumn("rated", F.when(F.col("stars").isNotNull(), F.col("reviews")).otherwise(0))
+               .withColumn("points", F.coalesce("stars", F.lit(0)) * F.col("reviews")))
+    visits = checkin_times(checkin.select(drop_prefix(F.col("business_id")).alias("business_id"), "date")).distinct()
+    visits = visits.select("business_id", F.col("ts").alias("at"), F.lit(1).alias("checkins"))
+
+    measures = ["reviews", "rated", "points"]
+    mean = _mean(F.col("before_points"), F.col("before_rated"))
+    of_business = totals_before(changes.unionByName(visits, allowMissingColumns=True), "business_id", [*measures, "checkins"]).where("posting").select(
+        "review_id", F.col("at").alias("posted"), "business_id", "user_id", "stars", F.col("before_reviews").alias("business_reviews"),
+        mean.alias("business_stars"), F.col("before_checkins").alias("business_checkins"))
+    of_user = totals_before(changes, "user_id", measures).where("posting").select(
+        "review_id", F.col("before_reviews").alias("user_reviews"), mean.alias("user_stars"))
+    return of_business.join(of_user, "review_id").select(
+        "review_id", "posted", "business_id", "user_id", "stars", "business_reviews", "business_stars", "user_reviews", "user_stars",
+        "business_checkins")
+
+
+REVIEW_CONTEXT_AS_POSTED_SQL = "WITH v AS (" + REVIEW_VERSION_HISTORY_SQL.replace("FROM review)", "FROM review WHERE date IS NOT NULL)") + """),
+stripped AS (SELECT substr(business_id, 3, 99) AS business_id, date FROM checkin), """ + \
+    _CHECKIN_TIMES_SQL.replace("SOURCE_TABLE", "stripped") + """,
+p AS (SELECT * FROM v WHERE version = 1 AND business_id IS NOT NULL AND user_id IS NOT NULL),
+b AS (SELECT p.review_id, count(*) AS n, avg(v.stars) AS stars FROM p JOIN v ON v.business_id = p.business_id
+        AND v.valid_from < p.valid_from AND (v.valid_to IS NULL OR v.valid_to >= p.valid_from) GROUP BY 1),
+u AS (SELECT p.review_id, count(*) AS n, avg(v.stars) AS stars FROM p JOIN v ON v.user_id = p.user_id
+        AND v.valid_from < p.valid_from AND (v.valid_to IS NULL OR v.valid_to >= p.valid_from) GROUP BY 1),
+c AS (SELECT p.review_id, count(DISTINCT ts) AS n FROM p JOIN times t ON t.business_id = p.business_id AND t.ts < p.valid_from GROUP BY 1)
+SELECT p.review_id, p.valid_from AS posted, p.business_id, p.user_id, p.stars, coalesce(b.n, 0) AS business_reviews, b.stars AS business_stars,
+       coalesce(u.n, 0) AS user_reviews, u.stars AS user_stars, coalesce(c.n, 0) AS business_checkins
+FROM p LEFT JOIN b USING (review_id) LEFT JOIN u USING (review_id) LEFT JOIN c USING (review_id)
+"""
+
+
 def friend_led_reviews(review: DataFrame, friend: DataFrame) -> DataFrame:
     """Per user: businesses reviewed, and those that a friend had reviewed before.
 

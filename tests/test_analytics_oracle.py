@@ -30,6 +30,7 @@ CASES = {
     "also_reviewed_businesses": analytics.ALSO_REVIEWED_BUSINESSES_SQL,
     "fact_review": facts.FACT_REVIEW_SQL,
     "review_version_history": histories.REVIEW_VERSION_HISTORY_SQL,
+    "review_context_as_posted": histories.REVIEW_CONTEXT_AS_POSTED_SQL,
     "friend_led_reviews": histories.FRIEND_LED_REVIEWS_SQL,
     "user_elite_transitions": histories.USER_ELITE_TRANSITIONS_SQL,
     "business_activity_panel": histories.BUSINESS_ACTIVITY_PANEL_SQL,
