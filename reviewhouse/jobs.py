@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.plans import (
-    analytics, approximate, cleaning, dimensions, facts, graph, histories, models, nearby, quality, reports, text,
+    analytics, approximate, cleaning, companions, dimensions, facts, graph, histories, models, nearby, quality, reports, text,
 )
 from reviewhouse.plans import warehouse
 from reviewhouse.plans.warehouse import WarehouseTables
@@ -251,6 +251,10 @@ def friend_led_reviews(spark, source_dir):
     return histories.friend_led_reviews(wh.dim_review(), wh.dim_friend())
 
 
+def review_companions(spark, source_dir):
+    return companions.review_companions(_wh(spark, source_dir).dim_review())
+
+
 def user_elite_transitions(spark, source_dir):
     wh = _wh(spark, source_dir)
     return histories.user_elite_transitions(wh.dim_elite(), wh.current_reviews())
