@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewhouse.functions.text import drop_prefix
-from reviewhouse.functions.time import parse_utc_timestamp, utc_date, utc_month_start, utc_year
+from reviewhouse.functions.time import SECONDS_PER_DAY, epoch_days, parse_utc_timestamp, utc_date, utc_month_start, utc_year
 from reviewhouse.operators.dedup import first_row_per_key
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.analytics import checkin_times
@@ -215,17 +215,25 @@ def checkin_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # Trending businesses in sliding windows
 
-def start_trending(reviews: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Reviews per (7-day window sliding daily, business, review id); late
-    rows up to ``LATE_DAYS`` days still update their windows."""
-    dated = reviews.where(F.col("date").isNotNull()).withWatermark("date", f"{LATE_DAYS} days")
-    keyed = dated.groupBy(F.window("date", "7 days", "1 day").alias("w"), "business_id", "review_id").agg(
-        F.count(F.lit(1)).alias("rows"))
-    return _start(keyed.select(F.col("w.start").alias("window_start"), "business_id", "review_id"), path, checkpoint)
+WINDOW_DAYS = 7
 
 
 def trending(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
-    keys = spark.read.parquet(path).select("window_start", "business_id", "review_id").distinct()
-    counts = keys.groupBy("window_start", "business_id").agg(F.count(F.lit(1)).alias("reviews"))
-    ranked = top_k_per_group(counts, ["window_start"], [F.desc("reviews"), F.asc("business_id")], k)
-    return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "business_id", "reviews")
+    """The ``k`` most reviewed businesses of each week, for weeks starting on any day, from the log of
+    ``start_review_daily_counts``.
+
+    A review delivered on several days of a week counts once.  A later day of a review adds only the
+    weeks that the day before it does not reach, so reviews are counted per day and only those counts
+    are unfolded into weeks.
+    """
+    # Dealt by review once, which serves the distinct rows and the window.
+    days = (spark.read.parquet(path).select("business_id", "review_id", epoch_days(F.col("day_start")).alias("day"))
+            .repartition("business_id", "review_id").distinct())
+    since = F.col("day") - F.lag("day").over(Window.partitionBy("business_id", "review_id").orderBy("day"))
+    added = days.withColumn("weeks", F.least(since, F.lit(WINDOW_DAYS))).groupBy("business_id", "day", "weeks").agg(
+        F.count(F.lit(1)).alias("n"))
+    starts = F.explode(F.sequence(F.col("day") - F.col("weeks") + 1, F.col("day"))).alias("start")
+    counts = added.select("business_id", "n", starts).groupBy("start", "business_id").agg(F.sum("n").alias("reviews"))
+    ranked = top_k_per_group(counts, ["start"], [F.desc("reviews"), F.asc("business_id")], k)
+    return ranked.select(F.timestamp_seconds(F.col("start").cast("long") * SECONDS_PER_DAY).alias("window_start"),
+                         F.col("rank").cast("int").alias("rank"), "business_id", "reviews")

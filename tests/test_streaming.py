@@ -1,6 +1,6 @@
 """Streaming writers on built micro-batches, each delivered twice as after a restart."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from reviewhouse.schemas import REVIEW, TIP
 from reviewhouse.streaming import pipelines as P
@@ -45,3 +45,18 @@ def test_tips_with_unparsable_dates_are_set_aside(spark, tmp_path):
     deliver(spark, P.tip_writer(counts, aside), TIP, [[tip("2020-01-02 03:04:05"), tip("soon")], [tip("2020-01-09 00:00:00")]])
     assert [r.tips for r in P.tip_counts(spark, counts).collect()] == [2]
     assert [r.date for r in spark.read.parquet(aside).collect()] == ["soon"]
+
+
+def test_review_counts_once_in_each_week(spark, tmp_path):
+    path = str(tmp_path / "days")
+    days = [("b1", 1, "r1"), ("b1", 4, "r1"), ("b1", 20, "r1"), ("b1", 4, "r2"), ("b2", 4, "r3")]
+    rows = [(business, datetime(2020, 1, day), review_id, 1) for business, day, review_id in days]
+    log = "business_id string, day_start timestamp, review_id string, rows long"
+    deliver(spark, P.changelog_writer(path), log, [rows[:3], rows[2:]])
+    expected = {}
+    for start in (datetime(2019, 12, 20) + timedelta(days=i) for i in range(40)):
+        for business in ("b1", "b2"):
+            found = {row[2] for row in rows if row[0] == business and start <= row[1] < start + timedelta(days=7)}
+            if found:
+                expected[start, business] = len(found)
+    assert {(row.window_start, row.business_id): row.reviews for row in P.trending(spark, path).collect()} == expected
