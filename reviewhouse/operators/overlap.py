@@ -1,45 +1,58 @@
 """Exact top-k overlap: the items that most often share a set with each item.
 
 Listing all pairs of a set with d members takes d^2 rows, which no job
-survives once one set holds a large share of all rows.  Here only small sets
-are listed.  Pairs that meet in large sets alone are found with an upper bound,
-as in set-similarity joins (Chaudhuri et al., "A primitive operator for
-similarity joins in data cleaning", 2006): an item in h large sets that needs t of
-them in common with another one shares at least one of any h - t + 1 with it.
+survives once one set holds a large share of all rows.  So the common sets are
+counted in tiles, and each tile gives only the best ``k`` of its others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewhouse.operators import tiles
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.session import staged
 
-#: All pairs are listed in sets of at most so many members.
-SMALL_SET = 100
-#: Members of a large set that all others meet first.  Where some pairs are barred, more are needed to find k that are not.
-FIRST_MEMBERS = 64
+#: Where no set has more members, all pairs are listed by a plain join.
+SMALL_SET = 10
 
 
-def _without(pairs: DataFrame, others: DataFrame | None) -> DataFrame:
-    return pairs if others is None else pairs.join(others, ["item", "other"], "left_anti")
+def shared_sets(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """(item, other, shared): in how many sets of ``members`` (item, set_id; no row twice) both of each pair are.
 
+    A pair is looked up from the side with fewer sets, so an item that is in most of them is not unfolded for
+    each partner.
+    """
+    held = members.groupBy("item").agg(F.count(F.lit(1)).alias("held"))
+    first = F.col("held") <= F.col("other_held")
+    sided = pairs.select("item", "other").join(held, "item").join(held.toDF("other", "other_held"), "other").select(
+        "item", "other", F.when(first, F.col("item")).otherwise(F.col("other")).alias("fewer"),
+        F.when(first, F.col("other")).otherwise(F.col("item")).alias("more"))
+    sets = sided.join(members.select(F.col("item").alias("fewer"), "set_id"), "fewer")
+    return (sets.join(members.select(F.col("item").alias("more"), "set_id"), ["more", "set_id"])
+            .groupBy("item", "other").agg(F.count(F.lit(1)).alias("shared")))
 
-def _counted(pairs: DataFrame, large: DataFrame, held: DataFrame) -> DataFrame:
-    """(item, other, shared): ``pairs`` (item, other, small) with the large sets that both are in added.
 
-    A pair is looked up from the side with fewer large sets, so an item that is in most of them is not
-    unfolded for each partner.
-    """
-    sided = (pairs.join(held, "item").join(held.toDF("other", "other_held"), "other")
-             .select("item", "other", F.when(F.col("held") <= F.col("other_held"), F.col("item")).otherwise(F.col("other")).alias("fewer"),
-                     F.when(F.col("held") <= F.col("other_held"), F.col("other")).otherwise(F.col("item")).alias("more")))
-    sets = sided.join(large.select(F.col("item").alias("fewer"), "set_id"), "fewer")
-    both = (sets.join(large.select(F.col("item").alias("more"), "set_id"), ["more", "set_id"])
-            .groupBy("item", "other").agg(F.count(F.lit(1)).alias("common")))
-    return pairs.join(both, ["item", "other"], "left").select(
-        "item", "other", (F.col("small") + F.coalesce("common", F.lit(0))).alias("shared"))
+def _best(k: int):
+    def work(tile: tiles.Tile) -> Iterator[tuple[int, ...]]:
+        others = tile.second[1]
+        for item, sets, barred in tile.reached():
+            met = np.concatenate([others[members] for members in sets])
+            # Few partners are sorted, many are counted in place.
+            names, shared = np.unique(met, return_counts=True) if len(met) < tile.width // 16 else (None, np.bincount(met, minlength=tile.width + 1))
+            left_out = np.append(tile.direct[1][barred], tile.own(item))
+            shared[left_out if names is None else np.isin(names, left_out)] = 0
+            for _ in range(k):
+                best = int(shared.argmax())
+                if not shared[best]:
+                    break
+                yield item, int(tile.number(best if names is None else names[best])), int(shared[best])
+                shared[best] = 0
+    return work
 
 
 def most_shared(members: DataFrame, k: int, barred: DataFrame | None = None, small_set: int = SMALL_SET) -> DataFrame:
@@ -47,38 +60,16 @@ def most_shared(members: DataFrame, k: int, barred: DataFrame | None = None, sma
 
     ``members`` (item, set_id) may repeat rows.  Pairs in ``barred`` (item, other) are left out; they must be listed both ways.
     """
-    members = members.select("item", "set_id").distinct()
+    members = members.select("item", "set_id").where("item IS NOT NULL AND set_id IS NOT NULL").distinct()
     sizes = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = staged(members.join(sizes, "set_id"), "set-members")
-    small, large = members.where(F.col("size") <= small_set), members.where(F.col("size") > small_set)
-    listed = _without(small.select("item", "set_id").join(small.select(F.col("item").alias("other"), "set_id"), "set_id")
-                      .where("item != other").groupBy("item", "other").agg(F.count(F.lit(1)).alias("small")), barred)
-    best = lambda counted: top_k_per_group(counted, ["item"], [F.desc("shared"), F.asc("other")], k)
-    if large.isEmpty():
-        return best(listed.withColumnRenamed("small", "shared")).select("item", "rank", "other", "shared")
-
-    # Everyone in a large set meets its least members, which win ties, and those in most large sets, which raise the bound.
-    held = staged(large.groupBy("item").agg(F.count(F.lit(1)).alias("held")), "large-sets-held")
-    first = k + 1 if barred is None else max(k + 1, FIRST_MEMBERS)
-    others = large.join(held, "item").select("set_id", F.col("item").alias("other"), "held")
-    least = top_k_per_group(others, ["set_id"], [F.asc("other")], first).select("set_id", "other", F.lit(1).alias("least"))
-    busiest = top_k_per_group(others, ["set_id"], [F.desc("held"), F.asc("other")], k + 1).select("set_id", "other", F.lit(0).alias("least"))
-    met = staged(_without(large.join(least.unionByName(busiest), "set_id").where("item != other")
-                          .select("item", "other", "set_id", "least"), barred), "first-members-met")
-    early = listed.unionByName(met.select("item", "other", F.lit(0).cast("long").alias("small"))).groupBy("item", "other").agg(F.sum("small").alias("small"))
-    early = staged(_counted(early, large, held), "early-pairs")
-
-    # A partner not met yet must share as many sets as the k-th best so far.  It must share two if the least members
-    # of every set already give k partners that win the tie at one.
-    floor = best(early).where(F.col("rank") == k).select("item", F.col("shared").alias("floor"))
-    filled = (met.groupBy("item", "set_id").agg(F.sum("least").alias("n")).where(F.col("n") >= k)
-              .groupBy("item").agg(F.count(F.lit(1)).alias("filled")))
-    needs = staged(held.join(floor, "item", "left").join(filled, "item", "left").select(
-        "item", "held", F.greatest(F.coalesce("floor", F.lit(1)), F.when(F.col("filled") == F.col("held"), 2).otherwise(1)).alias("need"))
-        .where("need <= held"), "needs")
-    place = F.row_number().over(Window.partitionBy("item").orderBy("size", "set_id"))
-    probes = large.withColumn("place", place).join(needs, "item").where(F.col("place") <= F.col("held") - F.col("need") + 1)
-    late = (probes.select("item", "set_id", "need").join(others, "set_id").where((F.col("item") != F.col("other")) & (F.col("held") >= F.col("need")))
-            .select("item", "other").distinct())
-    late = staged(_without(_without(late, early), barred).withColumn("small", F.lit(0).cast("long")), "late-pairs")
-    return best(early.unionByName(_counted(late, large, held))).select("item", "rank", "other", "shared")
+    best = lambda found: top_k_per_group(found, ["item"], [F.desc("shared"), F.asc("other")], k)
+    if members.where(F.col("size") > small_set).isEmpty():
+        listed = (members.select("item", "set_id").join(members.select(F.col("item").alias("other"), "set_id"), "set_id")
+                  .where("item != other").groupBy("item", "other").agg(F.count(F.lit(1)).alias("shared")))
+        return best(listed if barred is None else listed.join(barred, ["item", "other"], "left_anti")).select("item", "rank", "other", "shared")
+    items, sets = tiles.numbers(members.select("item")), tiles.numbers(members.select("set_id"))
+    steps = staged(tiles.numbered(members.select("item", "set_id"), item=items, set_id=sets).withColumnRenamed("set_id", "via"), "steps")
+    direct = None if barred is None else tiles.numbered(barred.select("item", "other").distinct(), item=items, other=items)
+    found = tiles.in_tiles(_best(k), "item long, other long, shared long", steps, steps.withColumnRenamed("item", "other"), direct)
+    return tiles.named(best(found), item=items, other=items).select("item", "rank", "other", "shared")

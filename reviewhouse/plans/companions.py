@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.overlap import _counted
+from reviewhouse.operators.overlap import shared_sets
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.dimensions import DIM_REVIEW_SQL
 from reviewhouse.session import staged
@@ -63,8 +63,7 @@ def review_companions(reviews: DataFrame) -> DataFrame:
     pairs = staged(found.groupBy("item", "other").agg(F.count(F.lit(1)).alias("meetings")).where(F.col("meetings") >= MEETINGS), "companions")
 
     held = places.groupBy(F.col("user_id").alias("item")).agg(F.count(F.lit(1)).alias("held"))
-    shared = _counted(pairs.select("item", "other", F.lit(0).cast("long").alias("small")),
-                      places.select(F.col("user_id").alias("item"), F.col("business_id").alias("set_id")), held)
+    shared = shared_sets(pairs, places.select(F.col("user_id").alias("item"), F.col("business_id").alias("set_id")))
     either = F.col("held") + F.col("other_held") - F.col("shared")
     rated = (pairs.join(shared, ["item", "other"]).join(held, "item").join(held.toDF("other", "other_held"), "other")
              .select("item", "other", "meetings", (F.col("meetings") / either).alias("overlap")))
