@@ -11,6 +11,9 @@ Each builder has its reference SQL beside it (DuckDB, over the raw sources).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +22,11 @@ from reviewhouse.functions.text import drop_prefix
 from reviewhouse.functions.time import (
     SECONDS_PER_DAY, iso_weekday, parse_utc_timestamp, utc_date, utc_month_start, utc_year,
 )
+from reviewhouse.operators import tiles
 from reviewhouse.plans.analytics import _CHECKIN_TIMES_SQL, _CURRENT, _SCHEDULE_SQL, _mean, business_schedules, checkin_times
 from reviewhouse.plans.dimensions import DIM_REVIEW_SQL, TIP_DATE_SQL
 from reviewhouse.schemas import WEEKDAYS
+from reviewhouse.session import staged
 
 HISTORY_COLUMNS = ["review_id", "version", "valid_from", "valid_to", "is_current", "business_id", "user_id", "text", "funny", "stars"]
 
@@ -113,21 +118,36 @@ FROM p LEFT JOIN b USING (review_id) LEFT JOIN u USING (review_id) LEFT JOIN c U
 """
 
 
+def _led(tile: tiles.Tile) -> Iterator[tuple[int, int]]:
+    _, businesses, times = tile.second
+    never = np.iinfo(np.int64).min
+    own = np.full(tile.width, never)
+    for user, friends, reviewed in tile.reached():
+        mine = tile.direct[1][reviewed]
+        if len(mine):
+            own[mine] = tile.direct[2][reviewed]
+            led = [businesses[theirs][times[theirs] < own[businesses[theirs]]] for theirs in friends]
+            yield user, len(np.unique(np.concatenate(led)))
+            own[mine] = never
+
+
 def friend_led_reviews(review: DataFrame, friend: DataFrame) -> DataFrame:
     """Per user: businesses reviewed, and those that a friend had reviewed before.
 
-    Each user's reviews of a business are reduced to the earliest time.  Along
-    each friendship then travels one time per business, however often a friend
-    wrote there.
+    Each user's reviews of a business are reduced to the earliest time.  What friends
+    reviewed is compared with the user's own businesses where both lie together, in tiles,
+    since all businesses of all friends are far more rows than the reviews.
     """
-    firsts = (review.where("date IS NOT NULL AND business_id IS NOT NULL").groupBy("user_id", "business_id")
-              .agg(F.min("date").alias("first")))
-    links = friend.where("user_id != friend_id").select("user_id", "friend_id").distinct()
-    theirs = firsts.select(F.col("user_id").alias("friend_id"), "business_id", F.col("first").alias("friend_first"))
-    earliest = links.join(theirs, "friend_id").groupBy("user_id", "business_id").agg(F.min("friend_first").alias("friend_first"))
-    led = F.count_if(F.col("friend_first") < F.col("first"))
-    return (firsts.join(earliest, ["user_id", "business_id"], "left").groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("businesses"), led.alias("friend_led"))
+    firsts = staged(review.where("date IS NOT NULL AND business_id IS NOT NULL").groupBy("user_id", "business_id")
+                    .agg(F.unix_micros(F.min("date")).alias("at")), "first-reviews")
+    users, businesses = tiles.numbers(firsts.select("user_id")), tiles.numbers(firsts.select("business_id"))
+    own = staged(tiles.numbered(firsts, user_id=users, business_id=businesses).select("user_id", "business_id", "at"), "first-reviews")
+    links = tiles.numbered(friend.where("user_id != friend_id").select("user_id", "friend_id").distinct(), user_id=users, friend_id=users)
+    found = tiles.in_tiles(_led, "user_id long, led long", links.select(F.col("user_id").alias("item"), F.col("friend_id").alias("via")),
+                           own.toDF("via", "other", "at"), own.toDF("item", "other", "at"))
+    led = tiles.named(found.groupBy("user_id").agg(F.sum("led").alias("friend_led")), user_id=users)
+    return (firsts.groupBy("user_id").agg(F.count(F.lit(1)).alias("businesses")).join(led, "user_id", "left")
+            .select("user_id", "businesses", F.coalesce("friend_led", F.lit(0)).cast("long").alias("friend_led"))
             .withColumn("share", F.col("friend_led") / F.col("businesses")))
 
 
