@@ -7,10 +7,14 @@ direction is listed; self-loops and repeats ignored).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.operators import graph as G
+from reviewhouse.operators import tiles
 from reviewhouse.operators.overlap import most_shared
 from reviewhouse.plans.dimensions import DIM_USER_SQL
 from reviewhouse.session import staged
@@ -84,16 +88,28 @@ SELECT coalesce(degree, 0) AS degree, count(*) AS users FROM users LEFT JOIN deg
 """
 
 
+def _reach(tile: tiles.Tile) -> Iterator[tuple[int, int]]:
+    others, last = tile.second[1], np.empty(tile.width, np.int64)
+    for user, friends, _ in tile.reached():
+        met = np.concatenate([others[theirs] for theirs in friends])
+        # Of several paths to the same user, the one written last counts.
+        path = np.arange(len(met))
+        last[met] = path
+        yield user, np.count_nonzero((last[met] == path) & (met != tile.own(user)))
+
+
 def two_hop_reach(dim_friend: DataFrame, dim_user: DataFrame) -> DataFrame:
     """Distinct ids each user reaches in one, and in at most two, directed hops."""
-    e = _edges(dim_friend).distinct()
-    one = e.where(F.col("src") != F.col("dst"))
-    second = e.select(F.col("src").alias("mid"), F.col("dst").alias("v"))
-    two = e.join(second, e.dst == second.mid).select("src", F.col("v").alias("dst")).where(F.col("src") != F.col("dst"))
-    r1 = one.groupBy("src").agg(F.count(F.lit(1)).alias("reach_1"))
-    r2 = one.unionByName(two).distinct().groupBy("src").agg(F.count(F.lit(1)).alias("reach_2"))
-    users = dim_user.select(F.col("user_id").alias("src"))
-    return users.join(r1, "src", "left").join(r2, "src", "left").select(
+    e = _edges(dim_friend).where("src IS NOT NULL AND dst IS NOT NULL").distinct()
+    users = tiles.numbers(e.select("src").unionByName(e.select(F.col("dst").alias("src"))))
+    first = staged(tiles.numbered(e, src=users, dst=users).toDF("item", "via"), "steps")
+    # With a step from each id to itself, paths of two steps also lead to where one does.
+    second = first.toDF("via", "other").unionByName(first.select("via", F.col("via").alias("other"))).distinct()
+    found = tiles.in_tiles(_reach, "src long, reached long", first, second)
+    r1 = e.where("src != dst").groupBy("src").agg(F.count(F.lit(1)).alias("reach_1"))
+    r2 = tiles.named(found.groupBy("src").agg(F.sum("reached").alias("reach_2")), src=users)
+    known = dim_user.select(F.col("user_id").alias("src"))
+    return known.join(r1, "src", "left").join(r2, "src", "left").select(
         F.col("src").alias("user_id"), F.coalesce("reach_1", F.lit(0)).cast("long").alias("reach_1"),
         F.coalesce("reach_2", F.lit(0)).cast("long").alias("reach_2"))
 

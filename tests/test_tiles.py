@@ -4,12 +4,13 @@ import pytest
 
 from reviewhouse import jobs
 from reviewhouse.operators import overlap, tiles
-from reviewhouse.plans import analytics, histories
+from reviewhouse.plans import analytics, graph, histories
 
 from oracle import assert_same
 
 JOBS = {
     "also_reviewed_businesses": analytics.ALSO_REVIEWED_BUSINESSES_SQL,
+    "two_hop_reach": graph.TWO_HOP_REACH_SQL,
     "friend_led_reviews": histories.FRIEND_LED_REVIEWS_SQL,
 }
 
