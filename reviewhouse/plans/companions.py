@@ -1,17 +1,20 @@
 """Users who keep reviewing the same businesses at about the same time.
 
-Two users meet where both reviewed a business within a week, and a pair needs two
-such businesses.  Order all businesses by how much they are reviewed: a pair that
-meets twice also meets somewhere that is not the busiest business of either
-user.  So pairs are only listed outside each user's busiest business, which is
-then looked up for the pairs found.  The busiest business of all never lists a pair.
+Two users meet where both reviewed a business within a week.  All pairs that meet are
+far more rows than the reviews, so meetings are counted in tiles.  How much two
+users overlap lies between bounds that follow from their meetings and from how many businesses
+each reviewed.  Only partners whose bounds reach the best one are compared in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewhouse.operators import tiles
 from reviewhouse.operators.overlap import shared_sets
 from reviewhouse.operators.topk import top_k_per_group
 from reviewhouse.plans.dimensions import DIM_REVIEW_SQL
@@ -22,28 +25,29 @@ WEEK = 168 * 3600 * 1_000_000
 MEETINGS = 2
 
 
-def _meetings(visits: DataFrame) -> DataFrame:
-    """(item, other, business_id) of users who meet at a business, item before other.
-
-    Only reviews of the same or a neighbouring week are compared.
-    """
-    week = F.floor(F.col("at") / WEEK)
-    one = visits.select("business_id", F.col("user_id").alias("item"), "at", week.alias("week"))
-    two = visits.select("business_id", F.col("user_id").alias("other"), F.col("at").alias("other_at"),
-                        F.explode(F.array(week - 1, week, week + 1)).alias("week"))
-    near = (F.col("item") < F.col("other")) & (F.abs(F.col("at") - F.col("other_at")) <= WEEK)
-    return one.join(two, ["business_id", "week"]).where(near).select("item", "other", "business_id").distinct()
-
-
-def _looked_up(pairs: DataFrame, busiest: DataFrame, visits: DataFrame) -> DataFrame:
-    """Meetings of ``pairs`` (item, other) at the busiest business of either."""
-    places = (pairs.join(busiest.withColumnRenamed("user_id", "item"), "item")
-              .unionByName(pairs.join(busiest.withColumnRenamed("user_id", "other"), "other")).distinct())
-    times = visits.groupBy("user_id", "business_id").agg(F.collect_list("at").alias("times"))
-    both = (places.join(times.toDF("item", "business_id", "times"), ["item", "business_id"])
-            .join(times.toDF("other", "business_id", "other_times"), ["other", "business_id"]))
-    near = F.exists("times", lambda a: F.exists("other_times", lambda b: F.abs(a - b) <= WEEK))
-    return both.where(near).select("item", "other", "business_id")
+def _partners(tile: tiles.Tile) -> Iterator[tuple[int, ...]]:
+    business, other, at = (column[np.lexsort((tile.second[2], tile.second[0]))] for column in tile.second)
+    held = np.bincount(np.unique(business * tile.width + other) % tile.width, minlength=tile.width + 1)
+    # Businesses and times as one ascending number, so that a week at a business is one stretch.
+    times = np.unique(at)
+    moment = business * (len(times) + 1) + np.searchsorted(times, at)
+    visited, when = tile.first[1:]
+    low, high = (np.searchsorted(moment, visited * (len(times) + 1) + np.searchsorted(times, when + shift, side))
+                 for shift, side in ((-WEEK, "left"), (WEEK, "right")))
+    for user, visits, _ in tile.items():
+        size = high[visits] - low[visits]
+        if np.count_nonzero(size) < MEETINGS:
+            continue
+        places, place = np.unique(visited[visits], return_inverse=True)
+        met = np.concatenate([other[a:b] for a, b in zip(low[visits].tolist(), high[visits].tolist())])
+        partner, meetings = np.unique(np.unique(np.repeat(place, size) * tile.width + met) % tile.width, return_counts=True)
+        often = (meetings >= MEETINGS) & (partner != tile.own(user))
+        if often.any():
+            partner, meetings = partner[often], meetings[often]
+            theirs = held[partner]
+            reach = meetings / np.maximum(len(places), theirs) >= (meetings / (len(places) + theirs - meetings)).max()
+            for found in zip(tile.number(partner[reach]).tolist(), meetings[reach].tolist(), theirs[reach].tolist()):
+                yield user, *found, len(places)
 
 
 def review_companions(reviews: DataFrame) -> DataFrame:
@@ -54,23 +58,20 @@ def review_companions(reviews: DataFrame) -> DataFrame:
     """
     dated = reviews.where("date IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL")
     visits = staged(dated.select("user_id", "business_id", F.unix_micros("date").alias("at")).distinct(), "visits")
-    places = visits.select("user_id", "business_id").distinct()
-    crowds = visits.groupBy("business_id").agg(F.count(F.lit(1)).alias("crowd"))
-    busiest = staged(places.join(crowds, "business_id").groupBy("user_id")
-                     .agg(F.max(F.struct("crowd", "business_id")).alias("top")).select("user_id", "top.business_id"), "busiest")
-    elsewhere = staged(_meetings(visits.join(busiest, ["user_id", "business_id"], "left_anti")), "meetings")
-    found = elsewhere.unionByName(_looked_up(elsewhere.select("item", "other").distinct(), busiest, visits))
-    pairs = staged(found.groupBy("item", "other").agg(F.count(F.lit(1)).alias("meetings")).where(F.col("meetings") >= MEETINGS), "companions")
-
-    held = places.groupBy(F.col("user_id").alias("item")).agg(F.count(F.lit(1)).alias("held"))
-    shared = shared_sets(pairs, places.select(F.col("user_id").alias("item"), F.col("business_id").alias("set_id")))
-    either = F.col("held") + F.col("other_held") - F.col("shared")
-    rated = (pairs.join(shared, ["item", "other"]).join(held, "item").join(held.toDF("other", "other_held"), "other")
-             .select("item", "other", "meetings", (F.col("meetings") / either).alias("overlap")))
-    ways = [rated.select(F.col(user).alias("user_id"), F.col(companion).alias("companion_id"), "meetings", "overlap")
-            for user, companion in (("item", "other"), ("other", "item"))]
-    best = [F.desc("overlap"), F.desc("meetings"), F.asc("companion_id")]
-    return top_k_per_group(ways[0].unionByName(ways[1]), ["user_id"], best, 1).select("user_id", "companion_id", "meetings", "overlap")
+    users, businesses = tiles.numbers(visits.select("user_id")), tiles.numbers(visits.select("business_id"))
+    visits = staged(tiles.numbered(visits, user_id=users, business_id=businesses)
+                    .select(F.col("user_id").alias("item"), F.col("business_id").alias("via"), "at"), "visits")
+    pairs = tiles.in_tiles(_partners, "item long, other long, meetings long, theirs long, own long", visits,
+                           visits.select("via", F.col("item").alias("other"), "at"))
+    least = F.col("meetings") / (F.col("own") + F.col("theirs") - F.col("meetings"))
+    pairs = staged(pairs.withColumn("best", F.max(least).over(Window.partitionBy("item")))
+                   .where(F.col("meetings") / F.greatest("own", "theirs") >= F.col("best")), "companions")
+    shared = shared_sets(pairs, visits.select("item", F.col("via").alias("set_id")).distinct())
+    rated = pairs.join(shared, ["item", "other"]).select(
+        F.col("item").alias("user_id"), F.col("other").alias("companion_id"), "meetings",
+        (F.col("meetings") / (F.col("own") + F.col("theirs") - F.col("shared"))).alias("overlap"))
+    top = top_k_per_group(rated, ["user_id"], [F.desc("overlap"), F.desc("meetings"), F.asc("companion_id")], 1)
+    return tiles.named(top, user_id=users, companion_id=users).select("user_id", "companion_id", "meetings", "overlap")
 
 
 REVIEW_COMPANIONS_SQL = f"""

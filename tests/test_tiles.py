@@ -4,7 +4,7 @@ import pytest
 
 from reviewhouse import jobs
 from reviewhouse.operators import overlap, tiles
-from reviewhouse.plans import analytics, graph, histories
+from reviewhouse.plans import analytics, companions, graph, histories
 
 from oracle import assert_same
 
@@ -12,13 +12,14 @@ JOBS = {
     "also_reviewed_businesses": analytics.ALSO_REVIEWED_BUSINESSES_SQL,
     "two_hop_reach": graph.TWO_HOP_REACH_SQL,
     "friend_led_reviews": histories.FRIEND_LED_REVIEWS_SQL,
+    "review_companions": companions.REVIEW_COMPANIONS_SQL,
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_many_tiles_equal_reference_sql(spark, odd_dir, monkeypatch, name):
+def test_many_tiles_equal_reference_sql(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(tiles, "TILE_STEPS", 150)
-    assert_same(getattr(jobs, name)(spark, odd_dir), JOBS[name], odd_dir)
+    assert_same(getattr(jobs, name)(spark, sf001), JOBS[name], sf001)
 
 
 def test_only_the_best_partners_leave_a_tile(spark):
