@@ -159,3 +159,14 @@ def test_nearby_with_crowded_address(spark):
         expected |= {(a[0], i + 1, n) for i, (_, n) in enumerate(near)}
     got = {(r.business_id, r.rank, r.neighbor_id) for r in nearby.nearest_neighbours(df).collect()}
     assert got == expected
+
+
+def test_near_duplicates_leave_no_shingles_in_storage(spark):
+    """Shingles are several times as large as their text, so they are built where needed and not kept."""
+    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = kept()
+    words = " ".join(f"word{i}" for i in range(60))
+    texts = [("a", words), ("b", words), ("c", words + " end"), ("d", "quite another text"), ("e", None), ("f", "too short")]
+    found = text.near_duplicate_reviews(spark.createDataFrame(texts, "review_id string, text string")).collect()
+    assert sorted(map(tuple, found)) == [("a", "b", 1.0), ("a", "c", 58 / 59), ("b", "c", 58 / 59)]
+    assert kept() == before
