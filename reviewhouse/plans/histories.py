@@ -219,14 +219,17 @@ def business_activity_panel(current: DataFrame, tip: DataFrame, checkin: DataFra
     visits = checkin_times(checkin.select(drop_prefix(F.col("business_id")).alias("business_id"), "date")).distinct()
     known = (reviews.unionByName(monthly(tips, utc_month_start(F.col("ts")), tips=one))
              .unionByName(monthly(visits, utc_month_start(F.col("ts")), checkins=one)))
-    span = known.groupBy("business_id").agg(F.min("month").alias("low"), F.max("month").alias("high"))
-    every = F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    months = span.select("business_id", every, *[F.lit(0).cast("long").alias(name) for name in PANEL_COUNTS])
-    panel = known.unionByName(months).groupBy("business_id", "month").agg(*[F.sum(name).alias(name) for name in PANEL_COUNTS])
-    so_far = Window.partitionBy("business_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return panel.select("business_id", "month", "reviews", "tips", "checkins", _mean(F.col("stars"), F.col("rated")).alias("average_stars"),
-                        F.sum("reviews").over(so_far).alias("reviews_to_date"),
-                        _mean(F.sum("stars").over(so_far), F.sum("rated").over(so_far)).alias("average_stars_to_date"))
+    panel = known.groupBy("business_id", "month").agg(*[F.sum(name).alias(name) for name in PANEL_COUNTS])
+    by_month = Window.partitionBy("business_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    active = panel.select("*", F.lead("month").over(by_month).alias("next"), F.sum("reviews").over(so_far).alias("reviews_to_date"),
+                          _mean(F.sum("stars").over(so_far), F.sum("rated").over(so_far)).alias("average_stars_to_date"))
+    # Months without any follow the last active one and repeat its running totals, so they are never grouped or shuffled.
+    last = F.coalesce(F.add_months("next", -1), "month")
+    every = active.select("*", F.posexplode(F.sequence("month", last, F.expr("INTERVAL 1 MONTH"))).alias("gap", "each"))
+    own = F.col("gap") == 0
+    return every.select("business_id", F.col("each").alias("month"), *[F.when(own, F.col(name)).otherwise(0).alias(name) for name in ("reviews", "tips", "checkins")],
+                        F.when(own, _mean(F.col("stars"), F.col("rated"))).alias("average_stars"), "reviews_to_date", "average_stars_to_date")
 
 
 BUSINESS_ACTIVITY_PANEL_SQL = "WITH " + _CURRENT + """,

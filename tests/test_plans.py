@@ -31,3 +31,8 @@ def test_coordinate_filter_reaches_the_scan(spark, sf001):
 def test_top_k_per_city_limits_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.top_businesses_per_city(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_months_without_activity_are_neither_grouped_nor_shuffled(spark, sf001):
+    plan = _plan(jobs.business_activity_panel(spark, sf001))
+    assert plan.index("sequence(month") < min(plan.index("Exchange"), plan.index("Aggregate"))
