@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewhouse.operators.keys import add_dense_key
+from reviewhouse.operators.tiles import numbered
 from reviewhouse.session import staged
 
 
@@ -138,23 +140,29 @@ def label_propagation(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     labels forever.  It ends when no node wants to change, and raises an error
     if that takes more than ``max_rounds`` rounds.
     """
-    links = undirected_simple(edges).persist()
-    labels = staged(nodes_of(edges.select("src", "dst")).select("id", F.col("id").alias("label")), "labels")
+    # Every round sends a label along every link, so ids are replaced by numbers in their order.
+    nodes = staged(add_dense_key(nodes_of(edges.select("src", "dst")), "node", ["id"]), "nodes")
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The links stay where their first node is; only labels move.
+    links = numbered(undirected_simple(edges), src=nodes, dst=nodes).repartition(partitions, "src").persist()
+    labels = nodes.withColumn("label", F.col("node"))
     for turn in range(max_rounds):
-        votes = (links.join(labels, links.src == labels.id).groupBy(F.col("dst").alias("id"), "label")
-                 .agg(F.count(F.lit(1)).alias("votes")))
-        own = labels.select(F.col("id").alias("own_id"), F.col("label").alias("own"))
-        polled = votes.join(own, votes.id == own.own_id).groupBy("id", "own").agg(
+        now = labels.select("node", "label")
+        sent = links.join(now, links.src == now.node).select(F.col("dst").alias("voter"), "label").repartition(partitions, "voter")
+        votes = sent.groupBy("voter", "label").agg(F.count(F.lit(1)).alias("votes"))
+        own = labels.select(F.col("node").alias("own_node"), F.col("label").alias("own"))
+        polled = votes.join(own, votes.voter == own.own_node).groupBy("voter", "own").agg(
             F.min(F.struct(-F.col("votes"), "label")).alias("best"),
             F.max(F.when(F.col("label") == F.col("own"), F.col("votes")).otherwise(0)).alias("own_votes"))
         wishes = (polled.where(-F.col("best.col1") > F.col("own_votes"))
-                  .select(F.col("id").alias("w_id"), F.col("best.label").alias("wish")))
+                  .select("voter", F.col("best.label").alias("wish")))
         half = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
-        new = staged(labels.join(wishes, labels.id == wishes.w_id, "left").select(
-            "id", F.when(half, F.coalesce("wish", "label")).otherwise(F.col("label")).alias("label"),
+        new = staged(labels.join(wishes, labels.node == wishes.voter, "left").select(
+            "id", "node", F.when(half, F.coalesce("wish", "label")).otherwise(F.col("label")).alias("label"),
             F.col("wish").isNotNull().alias("restless")), "labels")
-        labels = new.select("id", "label")
+        labels = new.drop("restless")
         if new.where("restless").isEmpty():
             links.unpersist()
-            return labels.withColumnRenamed("label", "community")
+            names = nodes.select(F.col("id").alias("community"), F.col("node").alias("label"))
+            return labels.join(names, "label").select("id", "community")
     raise RuntimeError(f"communities still change after {max_rounds} rounds")

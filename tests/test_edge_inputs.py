@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from reviewhouse import jobs
 from reviewhouse.functions.hours import open_minutes
 from reviewhouse.functions.text import ascii_digits
+from reviewhouse.operators import graph
 from reviewhouse.operators.graph import label_propagation
 from reviewhouse.plans.nearby import nearest_neighbours
+from reviewhouse.session import staged
 from reviewhouse.sources import files
 from reviewhouse.sources.warehouse import conform_types
 
@@ -44,6 +46,17 @@ def test_linked_users_share_a_community(spark):
     assert got["a"] == got["b"] and got["c"] == got["d"] != got["a"] and len({got[f"k{i}"] for i in range(5)}) == 1
 
 
+def test_communities_send_numbers_along_links(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(graph, "staged", lambda df, name: sent.append((name, dict(df.dtypes))) or staged(df, name))
+    pairs = [("a", "b"), ("b", "c"), ("a", "c"), (None, "c")]
+    got = {(r.id, r.community) for r in label_propagation(spark.createDataFrame(pairs, "src string, dst string")).collect()}
+    assert {columns["label"] for name, columns in sent if name == "labels"} == {"bigint"}
+    assert {name for name, _ in got} == {"a", "b", "c", None} and len({community for name, community in got if name}) == 1
+    assert (None, None) in got
+
+
+
 def test_review_text_stays_unread_where_unused(spark, sf001):
     for name in ("business_monthly_rating", "fact_user", "reviews_per_category", "rolling_business_rating"):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
