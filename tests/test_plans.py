@@ -36,3 +36,9 @@ def test_top_k_per_city_limits_before_the_shuffle(spark, sf001):
 def test_months_without_activity_are_neither_grouped_nor_shuffled(spark, sf001):
     plan = _plan(jobs.business_activity_panel(spark, sf001))
     assert plan.index("sequence(month") < min(plan.index("Exchange"), plan.index("Aggregate"))
+
+
+def test_words_of_reviews_are_counted_before_topics_are_learned(spark, sf001):
+    plan = _plan(jobs.review_topic_clusters(spark, sf001))
+    schemas = [line.split("ReadSchema:")[1] for line in plan.splitlines() if "ReadSchema:" in line]
+    assert schemas and not any("text:" in schema for schema in schemas)
