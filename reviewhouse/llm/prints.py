@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Bytes handled at once.
-STRIDE = 1 << 20
+STRIDE = 1 << 17
 
 #: Kinds of bytes: 0 separates tokens, and a token is a run of one other kind.
 WORDS = np.ones(256, np.uint8)
@@ -94,7 +94,7 @@ def summed(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[bounds])
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: int, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], column: int, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``limit`` bytes of text in
     ``column`` (one text at least), so that work on them needs little memory."""
     for batch in batches:

@@ -5,8 +5,10 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +143,20 @@ def test_a_shared_passage_brings_no_texts_together(spark):
     assert found.groupby("shingle")["number"].nunique().max() == 2
 
 
+def test_large_batches_of_texts_need_little_memory():
+    # 10,000 texts of made-up words, 8 MB in one batch.
+    texts = pa.array([" ".join(f"w{(k * n) % 9973}" for n in range(140)) for k in range(10_000)])
+    ids, good = pa.array(range(len(texts))), pa.array([False] * len(texts))
+    for work, columns in ((quality_classifier._count, [texts, good]), (order_minhash._mark, [ids, texts])):
+        batch = pa.RecordBatch.from_arrays(columns, ["first", "second"])
+        tracemalloc.start()
+        for _ in work(iter([batch])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 40e6
+
+
 def test_alignment_needs_order():
     a = order_minhash.mixed(np.arange(1, 201, dtype=np.uint64))
     assert order_minhash.similarity(a, a) == 1.0
