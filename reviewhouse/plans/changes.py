@@ -18,10 +18,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.functions.text import drop_prefix
+from reviewhouse.functions.text import cut, drop_prefix
 from reviewhouse.functions.time import iso_date
 from reviewhouse.plans import cleaning, dimensions, facts
 from reviewhouse.plans.warehouse import BUSINESS_FACT_INPUTS, WAREHOUSE_TABLES, write_reports
@@ -83,20 +83,22 @@ def among(df: DataFrame, keys: DataFrame, columns: Sequence[Column], how: str =
     return df.join(named, reduce(Column.__and__, [column.eqNullSafe(F.col(f"key_{k}")) for k, column in enumerate(columns)]), how)
 
 
-def _told_apart(df: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Repeated rows get numbers, so that as many of them match as both sides have."""
-    number = F.row_number().over(Window.partitionBy(*values).orderBy(F.lit(0)))
-    return df.withColumn("copy", number).withColumn("row", F.struct(*values, "copy"))
-
-
 def difference(old: DataFrame, new: DataFrame, surrogate: str | None) -> DataFrame:
-    """(row, stored, rebuilt) and the ``surrogate`` id of stored rows: which rows ``old`` and ``new`` have, ids aside."""
+    """(row, stored, rebuilt) and the ``surrogate`` id of stored rows: which rows ``old`` and ``new`` have, ids aside.
+
+    Repeated rows get numbers, so that as many of them match as both sides have.  Both sides are grouped together, so
+    each row is sent once.
+    """
     values = [name for name in old.columns if name != surrogate]
-    old, new = (_told_apart(df, values) for df in (old, new.select(values)))
-    stored = old.select("row", F.lit(True).alias("stored"), *([surrogate] if surrogate else []))
-    rebuilt = new.select(F.col("row").alias("other"), F.lit(True).alias("rebuilt"))
-    return staged(stored.join(rebuilt, F.col("row") == F.col("other"), "full")
-                  .withColumn("row", F.coalesce("row", "other")).drop("other"), "difference")
+    known = F.col(surrogate) if surrogate else F.lit(None)
+    sides = old.select(*values, F.lit(True).alias("was"), known.alias("id")).unionByName(
+        new.select(*values, F.lit(False).alias("was"), F.lit(None).alias("id")))
+    ids = [F.collect_list("id").alias("ids")] if surrogate else []
+    found = sides.groupBy(*values).agg(F.count_if("was").alias("before"), F.count_if(~F.col("was")).alias("after"), *ids)
+    copies = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("before", "after").cast("int"))))
+    own = [F.get("ids", F.col("copy") - 1).alias(surrogate)] if surrogate else []
+    return staged(copies.select(F.struct(*values, "copy").alias("row"), F.when(F.col("copy") <= F.col("before"), True).alias("stored"),
+                                F.when(F.col("copy") <= F.col("after"), True).alias("rebuilt"), *own), "difference")
 
 
 def _apply(warehouse: BucketedWarehouse, name: str, keys: DataFrame, columns: Sequence[str], new: DataFrame,
@@ -112,7 +114,9 @@ def _apply(warehouse: BucketedWarehouse, name: str, keys: DataFrame, columns: Se
         part = lambda rule, *ids: found.where(rule).select("row.*", *ids).select(stored.columns)
         ids = [surrogate] if surrogate else []
         new_ids = [(F.monotonically_increasing_id() + (last_id or 0) + 1).alias(surrogate)] if surrogate else []
-        removed, added = part("rebuilt IS NULL", *ids), staged(part("stored IS NULL", *new_ids), "added-rows")
+        removed, added = part("rebuilt IS NULL", *ids), part("stored IS NULL", *new_ids)
+        if surrogate:
+            added = staged(added, "added-rows")
         # Rows that differ in surrogate ids alone do not count as changed.
         plain = [column for column in stored.columns if column not in SURROGATES]
         if gone and more and name == "fact_business":
@@ -121,6 +125,11 @@ def _apply(warehouse: BucketedWarehouse, name: str, keys: DataFrame, columns: Se
     return before, more - same, gone - same, before - gone + more
 
 
+def _short_texts(source: str, df: DataFrame) -> DataFrame:
+    """Reviews with as much text as the warehouse keeps, so that joins need not send the rest."""
+    return df.withColumn("text", cut(F.col("text"), dimensions.REVIEW_TEXT_CHARS)) if source == "review" else df
+
+
 def apply_change(warehouse: BucketedWarehouse, changed: dict[str, DataFrame], after: SourceSet) -> DataFrame:
     """Bring a stored warehouse to what a full build of ``after`` gives, ids aside.
 
@@ -135,7 +144,7 @@ def apply_change(warehouse: BucketedWarehouse, changed: dict[str, DataFrame], af
         key = next(iter(own.values())).key
         columns = [_source_key(source, name) for name in key]
         keys = staged(changed[source].select(*[column.alias(name) for column, name in zip(columns, key)]).distinct(), "changed-keys")
-        rows = among(after.get(source), keys, columns)
+        rows = among(_short_texts(source, after.get(source)), keys, columns)
         for name, dimension in own.items():
             report[name] = _apply(warehouse, name, keys, key, dimension.build(rows), dimension.surrogate)
         # Versions of a changed row may name others than the row itself.
@@ -197,7 +206,7 @@ def erase_users(warehouse: BucketedWarehouse, sources: SourceSet, users: DataFra
     users = staged(users.select("user_id").distinct(), "erased-users")
     changed, after, named = {}, {}, {}
     for name, dimension in DIMENSIONS.items():
-        source = sources.get(dimension.source)
+        source = _short_texts(dimension.source, sources.get(dimension.source))
         if "user_id" in source.columns:
             stored = staged(naming(warehouse.read(name), users), "stored-rows-naming-users")
             named[name] = stored.count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oracle import normalize
 from reviewhouse.plans import changes
 from reviewhouse.plans.warehouse import WAREHOUSE_TABLES, build_warehouse
+from reviewhouse.session import scratch_path
 from reviewhouse.sources.tables import SourceSet
 
 
@@ -89,3 +90,19 @@ def test_erased_users_leave_no_trace(spark, sf001):
     known = files(warehouse.root)
     again = changes.erase_users(warehouse, sources, users).collect()
     assert all(row.rows_naming_users == 0 and row.rows_before == row.rows_after for row in again) and files(warehouse.root) == known
+
+
+def test_changed_buckets_are_written_once(spark):
+    """Rows go from the old files to the new ones without a copy in between, and a bucket may end up empty."""
+    warehouse = changes.BucketedWarehouse(spark, tempfile.mkdtemp(prefix="changed-buckets-"), {"sizes": "name"})
+    warehouse.BUCKET_ROWS = 2
+    table = lambda *rows: spark.createDataFrame(rows, "name string, size long")
+    warehouse.write("sizes", table(*[(f"n{k}", k) for k in range(9)]))
+    scratch = os.path.dirname(scratch_path(spark, "x").removeprefix("file:"))
+    known, names = set(os.listdir(scratch)), [f"n{k}" for k in range(8)]
+    warehouse.replace("sizes", lambda rows: rows.where(~F.col("name").isin(names)), table(("n1", 1)),
+                      table(*[(name, k) for k, name in enumerate(names) if k != 1]), table(("n0", 10)))
+    assert sorted(map(tuple, warehouse.read("sizes").collect())) == [("n0", 10), ("n1", 1), ("n8", 8)]
+    warehouse.replace("sizes", lambda rows: rows.where("name = 'none'"), table(), table(("n0", 10), ("n1", 1), ("n8", 8)), table())
+    assert warehouse.read("sizes").count() == 0
+    assert set(os.listdir(scratch)) == known
