@@ -32,20 +32,24 @@ from reviewhouse.sources.warehouse import BucketedWarehouse, conform_types
 
 @dataclass(frozen=True)
 class Dimension:
-    """How a dimension's rows follow from a source: those of one ``key`` depend on the source rows of that key alone."""
+    """How a dimension's rows follow from a source: those of one ``key`` depend on the source rows of that key alone.
+
+    With ``repeats``, rows may be equal but for their ``surrogate`` ids.
+    """
 
     source: str
     key: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame]
     surrogate: str | None = None
+    repeats: bool = False
 
 
-def _listing(build: Callable[[DataFrame], DataFrame], surrogate: str) -> Dimension:
-    return Dimension("business", ("business_id",), lambda business: build(cleaning.clean_business(business)), surrogate)
+def _listing(build: Callable[[DataFrame], DataFrame], surrogate: str, repeats: bool = False) -> Dimension:
+    return Dimension("business", ("business_id",), lambda business: build(cleaning.clean_business(business)), surrogate, repeats)
 
 
 DIMENSIONS = {
-    "dim_rating": _listing(dimensions.dim_rating, "rating_id"),
+    "dim_rating": _listing(dimensions.dim_rating, "rating_id", repeats=True),
     "dim_category": _listing(dimensions.dim_category, "category_id"),
     "dim_hours": _listing(dimensions.dim_hours, "hours_id"),
     "dim_location": _listing(dimensions.dim_location, "location_id"),
@@ -83,45 +87,47 @@ def among(df: DataFrame, keys: DataFrame, columns: Sequence[Column], how: str =
     return df.join(named, reduce(Column.__and__, [column.eqNullSafe(F.col(f"key_{k}")) for k, column in enumerate(columns)]), how)
 
 
-def difference(old: DataFrame, new: DataFrame, surrogate: str | None) -> DataFrame:
-    """(row, stored, rebuilt) and the ``surrogate`` id of stored rows: which rows ``old`` and ``new`` have, ids aside.
+def difference(old: DataFrame, new: DataFrame, surrogate: str | None, repeats: bool = False, last_id: int = 0) -> DataFrame:
+    """(row, stored, rebuilt) and the ``surrogate`` id: which rows ``old`` and ``new`` have, ids aside.
 
     Repeated rows get numbers, so that as many of them match as both sides have.  Both sides are grouped together, so
-    each row is sent once.
+    each row is sent once.  Matching rows keep their ids, others get new ones above ``last_id``.  Only with ``repeats``
+    are all ids of equal rows listed: a list for each row costs far more than the least id.
     """
     values = [name for name in old.columns if name != surrogate]
     known = F.col(surrogate) if surrogate else F.lit(None)
     sides = old.select(*values, F.lit(True).alias("was"), known.alias("id")).unionByName(
         new.select(*values, F.lit(False).alias("was"), F.lit(None).alias("id")))
-    ids = [F.collect_list("id").alias("ids")] if surrogate else []
+    ids = [(F.collect_list("id") if repeats else F.array(F.min("id"))).alias("ids")] if surrogate else []
     found = sides.groupBy(*values).agg(F.count_if("was").alias("before"), F.count_if(~F.col("was")).alias("after"), *ids)
     copies = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("before", "after").cast("int"))))
-    own = [F.get("ids", F.col("copy") - 1).alias(surrogate)] if surrogate else []
+    new_id = F.monotonically_increasing_id() + last_id + 1
+    own = [F.coalesce(F.get("ids", F.col("copy") - 1), new_id).alias(surrogate)] if surrogate else []
     return staged(copies.select(F.struct(*values, "copy").alias("row"), F.when(F.col("copy") <= F.col("before"), True).alias("stored"),
                                 F.when(F.col("copy") <= F.col("after"), True).alias("rebuilt"), *own), "difference")
 
 
 def _apply(warehouse: BucketedWarehouse, name: str, keys: DataFrame, columns: Sequence[str], new: DataFrame,
-           surrogate: str | None) -> tuple[int, int, int, int]:
-    """Bring the stored rows of ``keys`` to ``new``.  Returns rows before, added, removed and after."""
+           surrogate: str | None, repeats: bool = False, renumbered: bool = False) -> tuple[int, int, int, int]:
+    """Bring the stored rows of ``keys`` to ``new``.  Returns rows before, added, removed and after.
+
+    With ``renumbered``, ids of other tables in these rows may have changed; rows that differ in nothing else do not
+    count as added and removed.
+    """
     stored = warehouse.read(name)
     columns = [F.col(column) for column in columns]
-    found = difference(among(stored, keys, columns), conform_types(new), surrogate)
     before, last_id = stored.agg(F.count(F.lit(1)), F.max(surrogate) if surrogate else F.lit(0)).first()
+    found = difference(among(stored, keys, columns), conform_types(new), surrogate, repeats, last_id or 0)
     gone, more = found.agg(F.count_if(F.col("rebuilt").isNull()), F.count_if(F.col("stored").isNull())).first()
     same = 0
     if gone or more:
-        part = lambda rule, *ids: found.where(rule).select("row.*", *ids).select(stored.columns)
         ids = [surrogate] if surrogate else []
-        new_ids = [(F.monotonically_increasing_id() + (last_id or 0) + 1).alias(surrogate)] if surrogate else []
-        removed, added = part("rebuilt IS NULL", *ids), part("stored IS NULL", *new_ids)
-        if surrogate:
-            added = staged(added, "added-rows")
-        # Rows that differ in surrogate ids alone do not count as changed.
+        part = lambda rule: found.where(rule).select("row.*", *ids).select(stored.columns)
+        removed, added = part("rebuilt IS NULL"), part("stored IS NULL")
         plain = [column for column in stored.columns if column not in SURROGATES]
-        if gone and more and name == "fact_business":
+        if gone and more and renumbered:
             same = gone - removed.select(plain).exceptAll(added.select(plain)).count()
-        warehouse.replace(name, lambda rows: among(rows, keys, columns, "left_anti"), part("stored AND rebuilt", *ids), removed, added)
+        warehouse.replace(name, lambda rows: among(rows, keys, columns, "left_anti"), part("stored AND rebuilt"), removed, added)
     return before, more - same, gone - same, before - gone + more
 
 
@@ -146,7 +152,7 @@ def apply_change(warehouse: BucketedWarehouse, changed: dict[str, DataFrame], af
         keys = staged(changed[source].select(*[column.alias(name) for column, name in zip(columns, key)]).distinct(), "changed-keys")
         rows = among(_short_texts(source, after.get(source)), keys, columns)
         for name, dimension in own.items():
-            report[name] = _apply(warehouse, name, keys, key, dimension.build(rows), dimension.surrogate)
+            report[name] = _apply(warehouse, name, keys, key, dimension.build(rows), dimension.surrogate, dimension.repeats)
         # Versions of a changed row may name others than the row itself.
         for ids, column in ((users, "user_id"), (businesses, "business_id")):
             if column in after.get(source).columns:
@@ -155,16 +161,17 @@ def apply_change(warehouse: BucketedWarehouse, changed: dict[str, DataFrame], af
         dates = changed["calendar"].select(iso_date(F.col("a_date")).alias("a_date")).distinct()
         businesses.append(warehouse.read("dim_review").join(dates, "a_date", "left_semi").select("business_id"))
 
-    def rebuilt(name: str, ids: list[DataFrame], column: str, build: Callable[[Callable[[str], DataFrame]], DataFrame], surrogate: str | None):
+    def rebuilt(name: str, ids: list[DataFrame], column: str, build: Callable[[Callable[[str], DataFrame]], DataFrame], surrogate: str | None,
+                renumbered: bool = False):
         if ids:
             keys = staged(reduce(DataFrame.unionByName, ids).distinct(), "changed-keys")
             stored = lambda table: among(warehouse.read(table), keys, [F.col(column)]) if table != "dim_temps" else warehouse.read(table)
-            report[name] = _apply(warehouse, name, keys, [column], build(stored), surrogate)
+            report[name] = _apply(warehouse, name, keys, [column], build(stored), surrogate, renumbered=renumbered)
 
     rebuilt("fact_user", users, "user_id",
             lambda stored: facts.fact_user(*map(stored, ("dim_user", "dim_review", "dim_tip", "dim_friend", "dim_elite"))), None)
     rebuilt("fact_business", businesses, "business_id",
-            lambda stored: facts.fact_business(*map(stored, BUSINESS_FACT_INPUTS)), "id_fact_business")
+            lambda stored: facts.fact_business(*map(stored, BUSINESS_FACT_INPUTS)), "id_fact_business", renumbered="business" in changed)
     write_reports(warehouse)
     rows = []
     for name in WAREHOUSE_TABLES:

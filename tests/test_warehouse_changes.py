@@ -106,3 +106,17 @@ def test_changed_buckets_are_written_once(spark):
     warehouse.replace("sizes", lambda rows: rows.where("name = 'none'"), table(), table(("n0", 10), ("n1", 1), ("n8", 8)), table())
     assert warehouse.read("sizes").count() == 0
     assert set(os.listdir(scratch)) == known
+
+
+def test_rows_are_matched_without_lists_of_ids(spark, monkeypatch):
+    """Matching rows keep their ids and others get new ones; only tables with equal rows need all ids of each row."""
+    plans = []
+    monkeypatch.setattr(changes, "staged", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    old = spark.createDataFrame([(7, "a"), (8, "b"), (9, "b")], "id long, name string")
+    new = spark.createDataFrame([(0, "b"), (1, "b"), (2, "c")], "id long, name string")
+    found = changes.difference(old.where("id < 9"), new.where("id > 0"), "id").select("row.name", "stored", "rebuilt", "id").collect()
+    assert {row.name: row.id for row in found if row.stored} == {"a": 7, "b": 8}
+    assert "collect_list" not in plans[0] and "SortAggregate" not in plans[0]
+    found = changes.difference(old, new, "id", repeats=True, last_id=9).select("row.name", "stored", "rebuilt", "id").collect()
+    assert sorted(row.id for row in found if row.stored and row.rebuilt) == [8, 9]
+    assert [row.name for row in found if row.id > 9] == ["c"]
